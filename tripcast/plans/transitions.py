@@ -69,7 +69,7 @@ _CANDIDATES_BODY = """
 ), counts AS (
   SELECT prev_city AS ctx, city_id, count(*) AS cnt,
          count(*) / sum(count(*)) OVER (PARTITION BY prev_city) AS score
-  FROM train GROUP BY ALL
+  FROM train GROUP BY prev_city, city_id
 ), ctx_ranked AS (
   SELECT ctx, city_id, score, row_number() OVER (PARTITION BY ctx ORDER BY cnt DESC, city_id) AS r FROM counts
 ), pop AS (
