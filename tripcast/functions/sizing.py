@@ -1,9 +1,16 @@
-"""Helpers that keep joins and numbering safe as the data grows.
-
-``small_side`` only broadcasts a table after counting it against a bound; beyond
-the bound the join is left to the planner (sort-merge, with adaptive skew
-handling).  ``dense_index`` numbers rows in a global order without moving the
-table into one partition.
+"""Helpers that keep numbering and joins safe as the data grows.
+
+Broadcast policy of the library: no join carries a broadcast hint.  Dimension
+tables (dictionaries, city counts, vector tables, per-context lists) are joined
+plainly, and adaptive query execution decides from the measured size of each
+shuffle stage whether to broadcast it (``spark.sql.adaptive.autoBroadcastJoinThreshold``)
+or to keep a sort-merge join, splitting skewed partitions
+(``spark.sql.adaptive.skewJoin.enabled``).  The size check is therefore made on
+runtime statistics, and a table that outgrows the bound falls back to a
+shuffle join instead of failing the driver.
+
+``dense_index`` numbers rows in a global order without moving the table into
+one partition.
 """
 
 from __future__ import annotations
@@ -11,18 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables (dictionaries, counts per city, vector tables) are broadcast
-# when they hold at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it holds at most ``limit`` rows."""
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def dense_index(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
     """Add a 0-based position in the global order of ``order_cols``.
 

@@ -3,8 +3,8 @@
 Codes are dense, 0-based and ascending by typed value (numbers numerically,
 strings by code point).  A dictionary is data - ``(column_name, value, code)`` -
 so it can be written once and applied to new rows later.  Dictionaries and
-count tables grow with the vocabulary, not with the stays; joins against them
-broadcast only after ``small_side`` has checked their size.
+count tables grow with the vocabulary, not with the stays; adaptive execution
+broadcasts them when their measured size allows (see ``tripcast.functions.sizing``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.sizing import small_side
 
 DICTIONARY_COLUMNS = ["city_id", "hotel_country", "booker_country", "device_class", "affiliate_id"]
 CODE_NAMES = {
@@ -57,13 +56,19 @@ def encode_columns(
     columns: dict[str, str] = CODE_NAMES,
     shift: dict[str, int] | None = None,
     missing: int = -1,
+    dictionary_of: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Replace each column by its code (``+ shift``), null and unknown values by ``missing``."""
+    """Add a code column per input column (``+ shift``); null and unknown values get ``missing``.
+
+    ``dictionary_of`` maps an input column to the dictionary column it is coded
+    with, for derived columns such as a lagged country.
+    """
     shift = shift or {}
+    dictionary_of = dictionary_of or {}
     out = df
     for col, code_name in columns.items():
-        codes = small_side(
-            dictionary.filter(F.col("column_name") == col).select(
+        codes = (
+            dictionary.filter(F.col("column_name") == dictionary_of.get(col, col)).select(
                 F.col("value").alias("_value"), F.col("code").alias("_code")
             )
         )
@@ -79,7 +84,7 @@ def encode_columns(
 
 def decode_cities(coded: DataFrame, dictionary: DataFrame, code_col: str = "city_code", shift: int = 1) -> DataFrame:
     """Map padding-shifted city codes back to city ids; padding and unknown codes drop out."""
-    cities = small_side(
+    cities = (
         dictionary.filter(F.col("column_name") == "city_id").select(
             (F.col("code") + F.lit(shift)).alias("_code"), F.col("value").cast("long").alias("city_id")
         )
@@ -115,9 +120,9 @@ def bucket_rare_inputs(history: DataFrame, counts: DataFrame, threshold: int = 1
     """Send rare cities in the history columns to ``bucket``; 0 (no stay) stays 0.
 
     The rare set is joined once per input column; it is bounded by the
-    vocabulary and broadcast after a size check.
+    vocabulary, so adaptive execution broadcasts it.
     """
-    rare = small_side(counts.filter(F.col("stays") <= threshold).select(F.col("city_id").alias("_rare")))
+    rare = counts.filter(F.col("stays") <= threshold).select(F.col("city_id").alias("_rare"))
     cols = [c for c in history.columns if c.startswith("city_lag")] + ["city_first"]
     out = history
     for c in cols:
@@ -130,7 +135,7 @@ def bucket_rare_inputs(history: DataFrame, counts: DataFrame, threshold: int = 1
 
 def bucket_rare_targets(stays: DataFrame, counts: DataFrame, threshold: int = 9, bucket: int = -1) -> DataFrame:
     """Rare or uncounted cities to ``bucket`` everywhere; hidden targets (0) to null."""
-    c = small_side(counts.select(F.col("city_id").alias("_city"), F.col("stays").alias("_stays")))
+    c = counts.select(F.col("city_id").alias("_city"), F.col("stays").alias("_stays"))
     joined = stays.join(c, stays["city_id"] == c["_city"], "left")
     hidden = F.col("city_id") == 0
     bucketed = (

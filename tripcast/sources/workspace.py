@@ -37,3 +37,15 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used for tables that several branches of one job read (dictionaries, count
+    tables, the directed stay table of a feature job): the plan that follows
+    scans the checkpoint instead of repeating the lineage, and a lost executor
+    re-reads the files instead of recomputing from the raw loads.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
