@@ -57,12 +57,16 @@ def store_city_vectors(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
 
 
 def _context_rows(stays: DataFrame, fold: int | None) -> DataFrame:
-    """Scored rows with their previous stay's city: validation rows of ``fold`` and hidden rows."""
+    """Scored rows with their previous stay's city: validation rows of ``fold`` and hidden rows.
+
+    A test trip is scored once, on its first hidden stay.
+    """
     from pyspark.sql import Window
 
     prev = F.lag("city_id", 1).over(Window.partitionBy("utrip_id").orderBy("dcount"))
-    rows = stays.withColumn("ctx_city", prev)
-    hidden = F.col("submission") == 1
+    first_hidden = F.min(F.when(F.col("submission") == 1, F.col("dcount"))).over(Window.partitionBy("utrip_id"))
+    rows = stays.withColumns({"ctx_city": prev, "_first_hidden": first_hidden})
+    hidden = (F.col("submission") == 1) & (F.col("dcount") == F.col("_first_hidden"))
     if fold is None:
         cond = hidden
     else:
@@ -157,7 +161,10 @@ SELECT role, city_id, bias, vector FROM city_vectors WHERE run = 'fm_prev_city'
 
 _SCORED_ROWS = with_stays(
     """
-, fwd AS (SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS ctx_city FROM clean
+, fwd0 AS (SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS ctx_city,
+         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
+           FROM fwd0
 ), cv AS (SELECT DISTINCT * FROM city_vectors WHERE run = 'fm_prev_city')
 """
 )

@@ -46,12 +46,18 @@ QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC, user_id
 """
 
 STREAM_CITY_COUNTS_SQL = """
-WITH cur AS (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1)
+WITH cur AS (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY row_id
+  ORDER BY loaded_at DESC, user_id DESC, checkin DESC NULLS LAST,
+  checkout DESC NULLS LAST, city_id DESC NULLS LAST, device_class DESC NULLS LAST, affiliate_id DESC NULLS LAST,
+  booker_country DESC NULLS LAST, hotel_country DESC NULLS LAST, utrip_id DESC) = 1)
 SELECT city_id, count(*) AS stays FROM cur WHERE city_id IS NOT NULL GROUP BY city_id
 """
 
 STREAM_DAILY_BOOKINGS_SQL = """
-WITH cur AS (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1)
+WITH cur AS (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY row_id
+  ORDER BY loaded_at DESC, user_id DESC, checkin DESC NULLS LAST,
+  checkout DESC NULLS LAST, city_id DESC NULLS LAST, device_class DESC NULLS LAST, affiliate_id DESC NULLS LAST,
+  booker_country DESC NULLS LAST, hotel_country DESC NULLS LAST, utrip_id DESC) = 1)
 SELECT checkin, nullif(lower(regexp_replace(hotel_country, '^\\s+|\\s+$', '', 'g')), '') AS hotel_country,
        count(*) AS stays
 FROM cur WHERE checkin IS NOT NULL GROUP BY ALL

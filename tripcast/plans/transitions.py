@@ -63,8 +63,11 @@ FROM v
 )
 
 _CANDIDATES_BODY = """
-, fwd AS (
-  SELECT *, CAST(lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS VARCHAR) AS prev_city FROM clean
+, fwd0 AS (
+  SELECT *, CAST(lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS VARCHAR) AS prev_city,
+         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
+           FROM fwd0
 ), train AS (SELECT * FROM fwd WHERE fold <> {f} AND dcount > 0 AND istest = 0
 ), counts AS (
   SELECT prev_city AS ctx, city_id, count(*) AS cnt,
@@ -96,8 +99,11 @@ NEXT_CITY_CANDIDATES_SQL = with_stays(
 
 TRANSITION_SUBMISSION_SQL = with_stays(
     """
-, fwd AS (
-  SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS prev_city FROM clean
+, fwd0 AS (
+  SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS prev_city,
+         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
+           FROM fwd0
 ), train AS (SELECT * FROM fwd WHERE dcount > 0 AND istest = 0
 ), counts AS (SELECT prev_city, city_id, count(*) AS cnt FROM train GROUP BY ALL
 ), pop AS (SELECT city_id, row_number() OVER (ORDER BY count(*) DESC, city_id) AS pr FROM train GROUP BY city_id

@@ -83,10 +83,15 @@ def version_delta_stream(
     """
     names = [n for n, _ in group_cols]
     req = [names.index(c) for c in required]
+    # Versions loaded at the same instant are ordered by their other columns,
+    # nulls first, the same order the batch cleaner uses to pick a row.
+    ties = [c for c in BOOKING_COLUMNS if c not in ("row_id", "loaded_at")]
+    tie_names = [f"_t_{c}" for c in ties]
     keyed = stream.select(
         "row_id",
         F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("version"),
         *names,
+        *[F.col(c).alias(t) for c, t in zip(ties, tie_names)],
     )
     group_fields = [T.StructField(n, t) for n, t in group_cols]
     state_schema = T.StructType([T.StructField("version", T.LongType()), *group_fields])
@@ -94,7 +99,7 @@ def version_delta_stream(
 
     def step(key, batches, state):
         rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.sort_values("version", kind="stable").iloc[-1]
+        newest = rows.sort_values(["version", *tie_names], na_position="first", kind="stable").iloc[-1]
         out = []
         if state.exists:
             old = state.get
