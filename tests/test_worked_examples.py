@@ -192,3 +192,18 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     assert bins[10] == 1 and bins[1] == 1
     same = {r["bin"]: r["rows"] for r in fe.histogram(spark.createDataFrame([(2.0,), (2.0,)], "v double"), "v", 5).collect()}
     assert same[1] == 2 and sum(same.values()) == 2
+
+
+def test_recurrent_codes_follow_worked_example(stays):
+    trips = tr.reversed_trips(stays.withColumns({"booker_country": F.lit("b"), "device_class": F.lit("d"), "affiliate_id": F.lit(1).cast("long")}), ["booker_country", "device_class", "affiliate_id"])
+    dictionary = en.fit_dictionaries(stays.withColumns({"booker_country": F.lit("b"), "device_class": F.lit("d"), "affiliate_id": F.lit(1).cast("long")}))
+    feats = fe.recurrent_feature_table(trips, dictionary, en.city_counts(trips), threshold=2)
+    target = _by_trip(feats, "city_id_")
+    lag1 = _by_trip(feats, "city_id_lag1")
+    assert target["A"] == [2, 3, 4, 2] and target["A_r"] == [2, 4, 3, 2]
+    assert target["C"] == [3, 5, 1] and target["C_r"] == [1, 5, 3]
+    assert lag1["A"] == [0, 2, 3, 6] and lag1["A_r"] == [0, 2, 6, 3]
+    assert lag1["B"] == [0, 3] and lag1["B_r"] == [0, 2]
+    assert lag1["C"] == [0, 3, 6] and lag1["C_r"] == [0, 6, 6]
+    spans = {r["trip_key"]: r["length_total"] for r in feats.select("trip_key", "length_total").distinct().collect()}
+    assert spans == {"A": 9, "A_r": 9, "B": 2, "B_r": 0, "C": 5, "C_r": 5}

@@ -92,14 +92,18 @@ def clean_stays(train: DataFrame, test: DataFrame) -> DataFrame:
     return index_trips(clean_labels(valid))
 
 
-def quarantine(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Current records that fail validation, with the first failing reason."""
-    current = with_reason(current_versions(combine_loads(train, test)))
+def quarantined(current: DataFrame) -> DataFrame:
+    """The invalid rows of a current-version table that carries ``reason``."""
     return current.filter(F.col("reason").isNotNull()).select(
         "row_id", "utrip_id", F.col("istest").cast("int").alias("istest"), "reason", "loaded_at"
     )
 
 
+def quarantine(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Current records that fail validation, with the first failing reason."""
+    return quarantined(with_reason(current_versions(combine_loads(train, test))))
+
+
 def record_versions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Records delivered more than once: copies, distinct versions and changed columns.
 

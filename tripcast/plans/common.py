@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators import stays as st
 from tripcast.operators import trips as tr
 from tripcast.sources.tables import Tables
+from tripcast.sources.workspace import materialize
 
 
-def stay_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned, indexed stays of both booking loads of ``folder``."""
+def stay_table(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """The cleaned, indexed stays of both booking loads of ``folder``.
+
+    With ``shared`` the table is computed once into the checkpoint folder, for
+    jobs that read it in several branches (after column pruning the branches
+    differ, so Spark could not reuse one shuffle for both).
+    """
     t = Tables(spark, folder)
-    return st.clean_stays(t.bookings(), t.bookings_test())
+    stays = st.clean_stays(t.bookings(), t.bookings_test())
+    return materialize(stays) if shared else stays
 
 
 def directed_trips(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:

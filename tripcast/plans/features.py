@@ -64,7 +64,7 @@ def fit_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary codes of every directed stay; cities shifted by one so 0 is padding."""
-    stays = stay_table(spark, folder)
+    stays = stay_table(spark, folder, shared=True)
     dictionary = materialize(en.fit_dictionaries(stays))
     trips = tr.reversed_trips(stays, TRIP_EXTRA)
     coded = en.encode_columns(trips, dictionary, shift={"city_id": 1})
@@ -94,7 +94,7 @@ def rare_cities(spark: SparkSession, folder: str, counts: str = "doubled", thres
 
 def bucket_rare_inputs(spark: SparkSession, folder: str, threshold: int = 18) -> DataFrame:
     """History cities and first city with rare cities sent to the -1 bucket."""
-    trips = directed_trips(spark, folder)
+    trips = tr.reversed_trips(stay_table(spark, folder, shared=True))
     history = tr.first_stay(tr.city_history(trips))
     out = en.bucket_rare_inputs(history, en.city_counts(trips), threshold)
     return out.select("trip_key", "dcount", "city_id", "city_first", *[f"city_lag{k}" for k in range(1, 6)])
@@ -102,7 +102,7 @@ def bucket_rare_inputs(spark: SparkSession, folder: str, threshold: int = 18) ->
 
 def bucket_rare_targets(spark: SparkSession, folder: str, threshold: int = 9) -> DataFrame:
     """Cities with rare ones bucketed everywhere and hidden targets nulled."""
-    stays = stay_table(spark, folder)
+    stays = stay_table(spark, folder, shared=True)
     out = en.bucket_rare_targets(stays, en.visible_city_counts(stays), threshold)
     return out.select("row_id", "utrip_id", "dcount", "city_bucketed", "city_count")
 
@@ -114,7 +114,7 @@ def cardinalities(spark: SparkSession, folder: str) -> DataFrame:
 
 def recurrent_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The coded inputs and target of the recurrent ranker over both trip directions."""
-    stays = materialize(stay_table(spark, folder))
+    stays = stay_table(spark, folder, shared=True)
     trips = tr.reversed_trips(stays, TRIP_EXTRA)
     dictionary = materialize(en.fit_dictionaries(stays))
     return fe.recurrent_feature_table(trips, dictionary, materialize(en.city_counts(trips)))
@@ -122,7 +122,7 @@ def recurrent_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Lag arrays, codes and centred numeric inputs of the feed-forward ranker."""
-    stays = materialize(stay_table(spark, folder))
+    stays = stay_table(spark, folder, shared=True)
     trips = tr.reversed_train_trips(stays, TRIP_EXTRA)
     dictionary = materialize(en.fit_dictionaries(stays))
     return fe.dense_feature_table(trips, stays, dictionary, materialize(en.visible_city_counts(stays)))

@@ -12,11 +12,12 @@ from tripcast.operators.transitions import to_wide
 from tripcast.plans.common import stay_table, with_stays
 from tripcast.sources.files import LONG_LIST_SCHEMA, load_partitioned, store_partitioned, write_submission
 from tripcast.sources.tables import Tables
-from tripcast.sources.workspace import new_output_dir, write_and_reload
+from tripcast.sources.workspace import materialize, new_output_dir, write_and_reload
 
 
-def _lists(spark: SparkSession, folder: str) -> DataFrame:
-    return li.distinct_lists(Tables(spark, folder).candidate_lists())
+def _lists(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    lists = li.distinct_lists(Tables(spark, folder).candidate_lists())
+    return materialize(lists) if shared else lists
 
 
 def candidates_to_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def blend_submission(spark: SparkSession, folder: str) -> DataFrame:
     The trips lacking a family's list are written beside the submission.
     """
     t = Tables(spark, folder)
-    lists = _lists(spark, folder)
+    lists = _lists(spark, folder, shared=True)
     blended = li.blended_scores(li.average_fold_lists(lists)).filter(F.col("split") == "test")
     wide = to_wide(blended.filter(F.col("rank") <= 4).select("utrip_id", "rank", "city_id"), 4)
     out = new_output_dir(spark, "blend_submission")
@@ -100,7 +101,7 @@ def list_log_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def hit_rate_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Top-4 accuracy of each family's averaged lists and of the blend on shared trips."""
-    lists = _lists(spark, folder)
+    lists = _lists(spark, folder, shared=True)
     averaged = li.average_fold_lists(lists)
     return me.hit_rate_by_family(averaged, li.blended_scores(averaged), lists, stay_table(spark, folder))
 

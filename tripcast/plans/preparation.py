@@ -17,7 +17,7 @@ from tripcast.operators import stays as st
 from tripcast.operators import trips as tr
 from tripcast.plans.common import directed_train_trips, directed_trips, stay_table, with_stays
 from tripcast.sources.tables import Tables
-from tripcast.sources.workspace import new_output_dir, write_and_reload
+from tripcast.sources.workspace import materialize, new_output_dir, write_and_reload
 
 
 def clean_stays(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +28,9 @@ def clean_stays(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     out = new_output_dir(spark, "clean_stays")
-    stays = stay_table(spark, folder)
-    st.quarantine(t.bookings(), t.bookings_test()).write.parquet(f"{out}/quarantine")
+    current = materialize(st.with_reason(st.current_versions(st.combine_loads(t.bookings(), t.bookings_test()))))
+    st.quarantined(current).write.parquet(f"{out}/quarantine")
+    stays = st.index_trips(st.clean_labels(current.filter(F.col("reason").isNull()).drop("reason")))
     return write_and_reload(stays, f"{out}/stays", partition_by=["fold"])
 
 

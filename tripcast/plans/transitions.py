@@ -12,24 +12,24 @@ from tripcast.sources.workspace import new_output_dir
 
 def next_city_top4_slice(spark: SparkSession, folder: str, fold: int = 0) -> DataFrame:
     """Validation rows of ``fold``, hits of the previous city's four most frequent next cities."""
-    return tn.top4_slice(stay_table(spark, folder), fold)
+    return tn.top4_slice(stay_table(spark, folder, shared=True), fold)
 
 
 def next_city_candidates(
     spark: SparkSession, folder: str, fold: int = 0, context: str = "prev_city", k: int = 50
 ) -> DataFrame:
     """First-stage candidate lists for validation and hidden rows."""
-    return tn.next_city_candidates(stay_table(spark, folder), fold, context, k)
+    return tn.next_city_candidates(stay_table(spark, folder, shared=True), fold, context, k)
 
 
 def cross_validate_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Top-4 accuracy of the previous-city ranker on every fold and in total."""
-    return tn.cross_validate(stay_table(spark, folder), 4)
+    return tn.cross_validate(stay_table(spark, folder, shared=True), 4)
 
 
 def context_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy for each history context and list length on every fold, appended to a metrics table."""
-    result = tn.context_sweep(stay_table(spark, folder))
+    result = tn.context_sweep(stay_table(spark, folder, shared=True))
     out = new_output_dir(spark, "context_sweep")
     result.write.mode("append").parquet(f"{out}/metrics")
     return spark.read.schema(result.schema).parquet(f"{out}/metrics")
@@ -37,7 +37,7 @@ def context_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def transition_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Submission file of the four likeliest next cities of every hidden stay."""
-    wide = tn.transition_submission(stay_table(spark, folder), 4)
+    wide = tn.transition_submission(stay_table(spark, folder, shared=True), 4)
     out = new_output_dir(spark, "transition_submission")
     return write_submission(wide, f"{out}/submission", 4)
 
