@@ -30,7 +30,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("mod,name", list(_cases()))
-def test_matches_reference_sql(spark, mod, name, folder_name):
+def test_matches_sql_restatement(spark, mod, name, folder_name):
     folder = os.path.join(data_root(), folder_name)
     actual = getattr(mod, name)(spark, folder).toPandas()
     expected = duck(folder).execute(getattr(mod, name.upper() + "_SQL")).df()

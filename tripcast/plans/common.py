@@ -32,7 +32,7 @@ def directed_train_trips(spark: SparkSession, folder: str, extra: list[str] | No
     return tr.reversed_train_trips(stay_table(spark, folder), extra)
 
 
-# DuckDB text of the cleaned stay table, shared by the reference queries of the
+# DuckDB text of the cleaned stay table, shared by the SQL restatements of the
 # jobs.  Views ``bookings`` and ``bookings_test`` must exist.
 CLEAN_STAYS_CTE = """
 loads AS (

@@ -1,7 +1,7 @@
 """Jobs that load, clean, split and index the booking loads.
 
 Each job takes ``(spark, folder)`` where ``folder`` holds the input tables, and
-returns a DataFrame.  Jobs whose contract includes a written table write it
+returns a DataFrame.  Jobs that keep a written table write it
 under the session's shared folder (see ``tripcast.sources.workspace``) and
 return what they read back.  Constants ending in ``_SQL`` state the same
 results in DuckDB SQL over the raw tables, for tests.
