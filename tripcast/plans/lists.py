@@ -128,9 +128,8 @@ def store_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 _DISTINCT_LISTS = "lists AS (SELECT DISTINCT utrip_id, family, run, fold, split, city_ids, scores FROM candidate_lists)"
 
-_LONG = (
-    "WITH "
-    + _DISTINCT_LISTS
+_LONG_BODY = (
+    _DISTINCT_LISTS
     + """, long AS (
   SELECT utrip_id, family, run, fold, split, CAST(i AS INTEGER) AS rank, city_ids[i] AS city_id, scores[i] AS score,
          list_position(city_ids, city_ids[i]) = i AS first_pos, hash(city_ids, scores) AS h
@@ -154,6 +153,7 @@ _LONG = (
 )
 """
 )
+_LONG = "WITH " + _LONG_BODY
 
 CANDIDATES_TO_LONG_SQL = _LONG + "SELECT utrip_id, family, run, fold, split, rank, city_id, score FROM long"
 AVERAGE_FOLD_LISTS_SQL = _LONG + "SELECT * FROM avg_lists"
@@ -234,3 +234,41 @@ SELECT family, run, fold, count(*) AS lists,
        count(*) FILTER (WHERE pos = 0) AS absent
 FROM scored GROUP BY ALL
 """
+
+_BLEND_WITH_TRUTH = with_stays(
+    ", "
+    + _LONG_BODY.strip()
+    + """
+, truth AS (SELECT utrip_id, city_id AS truth, n FROM clean WHERE icount = 0)
+"""
+)
+
+HIT_RATE_BY_FAMILY_SQL = _BLEND_WITH_TRUTH + """
+, vtrips AS (SELECT utrip_id FROM lists WHERE split = 'valid' GROUP BY utrip_id HAVING count(DISTINCT family) = 3),
+trips AS (SELECT v.utrip_id, t.truth FROM vtrips v JOIN truth t USING (utrip_id)),
+fam_top AS (
+  SELECT family AS model, utrip_id, city_id FROM avg_lists WHERE split = 'valid'
+  QUALIFY row_number() OVER (PARTITION BY family, utrip_id ORDER BY round(score, 12) DESC, city_id) <= 4
+),
+tops AS (
+  SELECT * FROM fam_top
+  UNION ALL SELECT 'blend', utrip_id, city_id FROM blended_ranked WHERE split = 'valid' AND rank <= 4
+),
+models AS (SELECT * FROM (VALUES ('recurrent'), ('mlp'), ('transformer'), ('blend')) m(model))
+SELECT m.model, count(*) AS trips,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tops x
+                                      WHERE x.model = m.model AND x.utrip_id = t.utrip_id AND x.city_id = t.truth)) AS hits,
+       hits / count(*) AS accuracy
+FROM trips t, models m GROUP BY m.model
+"""
+
+HIT_RATE_BY_TRIP_LENGTH_SQL = _BLEND_WITH_TRUTH + """
+, vt AS (SELECT DISTINCT utrip_id FROM blended_ranked WHERE split = 'valid'),
+scored AS (
+  SELECT t.n, EXISTS (SELECT 1 FROM blended_ranked b WHERE b.split = 'valid' AND b.utrip_id = v.utrip_id
+                      AND b.rank <= 4 AND b.city_id = t.truth) AS hit
+  FROM vt v JOIN truth t USING (utrip_id)
+)
+SELECT CAST(n AS INTEGER) AS n, count(*) AS trips, count(*) FILTER (WHERE hit) AS hits, hits / count(*) AS accuracy
+FROM scored GROUP BY ROLLUP (n)
+"""

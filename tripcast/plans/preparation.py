@@ -193,3 +193,47 @@ SELECT trip_key, dcount, city_id, istest, icount FROM directed
 WHERE fold = 0 AND istest = 0 AND icount = 0 AND reverse = 0 AND n >= 4
 """
 )
+
+_VERSIONED = """
+loads_all AS (SELECT * FROM bookings UNION ALL SELECT * FROM bookings_test),
+distinct_rows AS (
+  SELECT row_id, user_id, checkin, checkout, city_id, device_class, affiliate_id, booker_country, hotel_country,
+         utrip_id, loaded_at, count(*) AS c
+  FROM loads_all GROUP BY ALL
+)"""
+
+
+def _differs(col: str) -> str:
+    return (
+        f"CASE WHEN count(DISTINCT {col}) > 1 OR (count({col}) > 0 AND count({col}) < count(*)) "
+        f"THEN '{col}' END"
+    )
+
+
+_COMPARED = [
+    "affiliate_id", "booker_country", "checkin", "checkout", "city_id", "device_class", "hotel_country",
+    "row_id", "user_id", "utrip_id",
+]
+
+RECORD_VERSIONS_SQL = (
+    "WITH "
+    + _VERSIONED.strip()
+    + """
+SELECT row_id, sum(c) AS copies, count(*) AS versions,
+       list_filter(["""
+    + ", ".join(_differs(c) for c in _COMPARED)
+    + """], lambda x: x IS NOT NULL) AS changed,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM distinct_rows GROUP BY row_id HAVING sum(c) > 1
+"""
+)
+
+TRIP_LOOKUP_SQL = with_stays(
+    ", "
+    + _VERSIONED.strip()
+    + """
+, corrected AS (SELECT row_id FROM distinct_rows GROUP BY row_id HAVING count(*) > 1),
+ids AS (SELECT DISTINCT utrip_id FROM loads_all WHERE row_id IN (SELECT row_id FROM corrected))
+SELECT trip_key, dcount, city_id, checkin, checkout FROM directed WHERE utrip_id IN (SELECT utrip_id FROM ids)
+"""
+)
