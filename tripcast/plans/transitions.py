@@ -23,6 +23,11 @@ def next_city_candidates(
     return tn.next_city_candidates(stay_table(spark, folder, shared=True), fold, context, k)
 
 
+def oof_hit_rate_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-4 accuracy of out-of-fold transition predictions by test flag and stay position."""
+    return tn.hit_rate_slices(stay_table(spark, folder, shared=True), 4)
+
+
 def cross_validate_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Top-4 accuracy of the previous-city ranker on every fold and in total."""
     return tn.cross_validate(stay_table(spark, folder, shared=True), 4)
@@ -136,3 +141,39 @@ SELECT utrip_id,
 FROM ranked GROUP BY utrip_id
 """
 )
+
+OOF_HIT_RATE_SLICES_SQL = with_stays(
+    """
+, fwd AS (
+  SELECT *, CAST(lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS VARCHAR) AS ctx FROM clean
+), per_fold AS (
+  SELECT fold, ctx, city_id, count(*) AS cnt FROM fwd WHERE dcount > 0 AND istest = 0 GROUP BY ALL
+), held AS (
+  SELECT f.f, p.ctx, p.city_id, sum(p.cnt) AS cnt
+  FROM per_fold p, (SELECT range AS f FROM range(5)) f WHERE p.fold <> f.f GROUP BY ALL
+), ctx_top AS (
+  SELECT f, ctx, city_id, row_number() OVER (PARTITION BY f, ctx ORDER BY cnt DESC, city_id) AS r FROM held
+), pop AS (
+  SELECT f, city_id, row_number() OVER (PARTITION BY f ORDER BY sum(cnt) DESC, city_id) AS pr FROM held GROUP BY f, city_id
+), oof AS (
+  SELECT utrip_id, fold, ctx, city_id, istest, icount FROM fwd
+  WHERE n >= 4 AND submission = 0 AND ((istest = 0 AND icount <= 1) OR (istest = 1 AND icount = 1))
+), cand AS (
+  SELECT o.utrip_id, o.icount, c.city_id, 0 AS src, c.r AS pos
+  FROM oof o JOIN ctx_top c ON c.f = o.fold AND c.ctx IS NOT DISTINCT FROM o.ctx WHERE c.r <= 4
+  UNION ALL
+  SELECT o.utrip_id, o.icount, p.city_id, 1, p.pr FROM oof o JOIN pop p ON p.f = o.fold
+  WHERE p.pr <= 4 AND NOT EXISTS (SELECT 1 FROM ctx_top c WHERE c.f = o.fold AND c.ctx IS NOT DISTINCT FROM o.ctx
+                                  AND c.r <= 4 AND c.city_id = p.city_id)
+), top4 AS (
+  SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY utrip_id, icount ORDER BY src, pos) <= 4
+), scored AS (
+  SELECT o.istest, o.icount,
+         CAST(EXISTS (SELECT 1 FROM top4 t WHERE t.utrip_id = o.utrip_id AND t.icount = o.icount
+                      AND t.city_id = o.city_id) AS BIGINT) AS hit
+  FROM oof o
+)
+SELECT istest, icount, count(*) AS rows, sum(hit) AS hits, sum(hit) / count(*) AS accuracy
+FROM scored GROUP BY CUBE (istest, icount)
+"""
+)
