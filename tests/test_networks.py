@@ -1,0 +1,179 @@
+"""Network batch scoring against a plain-Python calculation on tiny made-up weights.
+
+The weights and feature rows below are random numbers made up for the test.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from tripcast.operators import networks as nw
+
+V, E, H, D = 7, 3, 4, 5  # cities (codes), embedding width, recurrent width, dense width
+
+
+def _recurrent_weights(rng, cell):
+    w = {"city_emb": rng.normal(size=(V, E)), "item_emb": rng.normal(size=(V, 3))}
+    for c in nw.RECURRENT_CATEGORICAL:
+        w[f"emb_{c}"] = rng.normal(size=(4, 2))
+    width = 0
+    if cell in ("gru", "gru+lstm", "gru_lstm"):
+        w.update(gru_W=rng.normal(size=(E, 3 * H)), gru_U=rng.normal(size=(H, 3 * H)), gru_b=rng.normal(size=(2, 3 * H)))
+        width += H
+    if cell in ("lstm", "gru+lstm", "gru_lstm"):
+        inp = H if cell == "gru_lstm" else E
+        w.update(lstm_W=rng.normal(size=(inp, 4 * H)), lstm_U=rng.normal(size=(H, 4 * H)), lstm_b=rng.normal(size=4 * H))
+        width = H if cell == "gru_lstm" else width + H
+    x_dim = width + 2 * len(nw.RECURRENT_CATEGORICAL) + len(nw.RECURRENT_NUMERIC)
+    for name, (i, o) in {"d1": (x_dim, D), "d2": (D, D), "out": (D, V), "c1": (D, 3), "c2": (D, 3)}.items():
+        w[f"{name}_W"] = rng.normal(size=(i, o)) * 0.5
+        w[f"{name}_b"] = rng.normal(size=o) * 0.1
+    for bn in ("bn1", "bn2"):
+        w[f"{bn}_gamma"], w[f"{bn}_beta"] = rng.normal(size=D), rng.normal(size=D)
+        w[f"{bn}_mean"], w[f"{bn}_var"] = rng.normal(size=D), rng.uniform(0.5, 1.5, size=D)
+    w["mix_a"], w["mix_b"] = np.array([0.3]), np.array([-0.2])
+    return w
+
+
+def _sig(x):
+    return 1 / (1 + math.exp(-x))
+
+
+def _matvec(v, m):
+    return [sum(v[i] * m[i][j] for i in range(len(v))) for j in range(len(m[0]))]
+
+
+def _gru_step(x, h, w):
+    xw = [a + b for a, b in zip(_matvec(x, w["gru_W"]), w["gru_b"][0])]
+    hu = [a + b for a, b in zip(_matvec(h, w["gru_U"]), w["gru_b"][1])]
+    out = []
+    for j in range(H):
+        z = _sig(xw[j] + hu[j])
+        r = _sig(xw[H + j] + hu[H + j])
+        c = math.tanh(xw[2 * H + j] + r * hu[2 * H + j])
+        out.append(z * h[j] + (1 - z) * c)
+    return out
+
+
+def _lstm_step(x, h, c, w):
+    g = [a + b + bb for a, b, bb in zip(_matvec(x, w["lstm_W"]), _matvec(h, w["lstm_U"]), w["lstm_b"])]
+    new_c = [_sig(g[H + j]) * c[j] + _sig(g[j]) * math.tanh(g[2 * H + j]) for j in range(H)]
+    new_h = [_sig(g[3 * H + j]) * math.tanh(new_c[j]) for j in range(H)]
+    return new_h, new_c
+
+
+def _softmax(z):
+    m = max(z)
+    e = [math.exp(v - m) for v in z]
+    s = sum(e)
+    return [v / s for v in e]
+
+
+def _dense_bn_relu(x, w, d, bn):
+    y = [a + b for a, b in zip(_matvec(x, w[f"{d}_W"]), w[f"{d}_b"])]
+    y = [(y[j] - w[f"{bn}_mean"][j]) / math.sqrt(w[f"{bn}_var"][j] + 1e-3) * w[f"{bn}_gamma"][j] + w[f"{bn}_beta"][j] for j in range(len(y))]
+    return [max(v, 0.0) for v in y]
+
+
+def plain_recurrent(row, w, cell, k):
+    seq = [list(w["city_emb"][row[c]]) for c in nw.RECURRENT_LAGS]
+    h, hl, cl, states = [0.0] * H, [0.0] * H, [0.0] * H, []
+    for x in seq:
+        if cell in ("gru", "gru+lstm", "gru_lstm"):
+            h = _gru_step(x, h, w)
+            states.append(h)
+        if cell in ("lstm", "gru+lstm"):
+            hl, cl = _lstm_step(x, hl, cl, w)
+    if cell == "gru_lstm":
+        for x in states:
+            hl, cl = _lstm_step(x, hl, cl, w)
+        state = hl
+    else:
+        state = {"gru": h, "lstm": hl, "gru+lstm": h + hl}[cell]
+    x = list(state)
+    for c in nw.RECURRENT_CATEGORICAL:
+        x += list(w[f"emb_{c}"][row[c]])
+    x += [float(row[c]) for c in nw.RECURRENT_NUMERIC]
+    x1 = _dense_bn_relu(x, w, "d1", "bn1")
+    x2 = _dense_bn_relu(x1, w, "d2", "bn2")
+    p0 = _softmax([a + b for a, b in zip(_matvec(x2, w["out_W"]), w["out_b"])])
+    top = sorted(range(V), key=lambda i: (-p0[i], i))[:k]
+    c1 = [a + b for a, b in zip(_matvec(x1, w["c1_W"]), w["c1_b"])]
+    c2 = [a + b for a, b in zip(_matvec(x2, w["c2_W"]), w["c2_b"])]
+    p1 = [v + 1e-6 for v in _softmax([sum(c1[d] * w["item_emb"][i][d] for d in range(3)) for i in top])]
+    p2 = [v + 1e-6 for v in _softmax([sum(c2[d] * w["item_emb"][i][d] for d in range(3)) for i in top])]
+    sa, sb = _sig(0.3), _sig(-0.2)
+    mixed = [(p0[i] + sa * a + sb * b) / (1 + sa + sb) for i, a, b in zip(top, p1, p2)]
+    order = sorted(range(len(top)), key=lambda j: -mixed[j])
+    return [(top[j], mixed[j]) for j in order]
+
+
+@pytest.mark.parametrize("cell", ["gru", "lstm", "gru_lstm", "gru+lstm"])
+def test_recurrent_matches_plain_calculation(spark, cell):
+    rng = np.random.default_rng(3)
+    w = _recurrent_weights(rng, cell)
+    rows = []
+    for i in range(6):
+        row = {"key": f"r{i}"}
+        row.update({c: int(rng.integers(0, V)) for c in nw.RECURRENT_LAGS})
+        row.update({c: int(rng.integers(0, 4)) for c in nw.RECURRENT_CATEGORICAL})
+        row.update({c: int(rng.integers(0, 9)) for c in nw.RECURRENT_NUMERIC})
+        rows.append(row)
+    features = spark.createDataFrame(pd.DataFrame(rows))
+    table = nw.weights_to_table(spark, "m", w)
+    got = nw.score_recurrent(features, table, "m", cell=cell, k=4).toPandas()
+    for row in rows:
+        mine = got[got["key"] == row["key"]].sort_values("rank")
+        want = plain_recurrent(row, w, cell, 4)
+        assert list(mine["code"]) == [c for c, _ in want]
+        assert list(mine["score"]) == pytest.approx([s for _, s in want], rel=1e-9, abs=1e-12)
+
+
+def test_dense_scores_are_ranked_logits(spark):
+    rng = np.random.default_rng(5)
+    ctx, hid = 4, 6
+    w = {"city_emb": rng.normal(size=(V, ctx)), "country_emb": rng.normal(size=(5, 2)), "city_bias": rng.normal(size=V)}
+    for c in nw.DENSE_CATEGORICAL:
+        w[f"emb_{c}"] = rng.normal(size=(3, ctx))
+    for c in nw.DENSE_NUMERIC:
+        w[f"num_{c}_W"], w[f"num_{c}_b"] = rng.normal(size=(1, ctx)), rng.normal(size=ctx)
+        w[f"num_{c}_bn_gamma"], w[f"num_{c}_bn_beta"] = np.ones(ctx), np.zeros(ctx)
+        w[f"num_{c}_bn_mean"], w[f"num_{c}_bn_var"] = np.zeros(ctx), np.ones(ctx)
+    x_dim = 5 * ctx + 5 * 2 + ctx
+    for name, (i, o) in {"b1": (x_dim, hid), "b2": (hid, hid), "b3": (hid, ctx)}.items():
+        w[f"{name}_W"], w[f"{name}_b"] = rng.normal(size=(i, o)) * 0.3, np.zeros(o)
+        w[f"{name}_bn_gamma"], w[f"{name}_bn_beta"] = np.ones(o), np.zeros(o)
+        w[f"{name}_bn_mean"], w[f"{name}_bn_var"] = np.zeros(o), np.ones(o)
+        w[f"{name}_alpha"] = np.array([0.25])
+    row = {"key": "r0", **{c: 1 for c in nw.DENSE_CATEGORICAL}, **{c: 0.5 for c in nw.DENSE_NUMERIC}}
+    row["lag_city_codes"], row["lag_country_codes"] = [1, 2, 3, 0, 0], [1, 1, 2, 0, 0]
+    features = spark.createDataFrame(pd.DataFrame([row]))
+    got = nw.score_dense(features, nw.weights_to_table(spark, "d", w), "d", k=V).toPandas().sort_values("rank")
+
+    def prelu(v, a):
+        return [x if x > 0 else a * x for x in v]
+
+    def block(x, name):
+        y = [a + b for a, b in zip(_matvec(x, w[f"{name}_W"]), w[f"{name}_b"])]
+        y = [v / math.sqrt(1 + 1e-5) for v in y]
+        return prelu(y, 0.25)
+
+    ctx_vec = [0.0] * ctx
+    for c in nw.DENSE_CATEGORICAL:
+        ctx_vec = [a + b for a, b in zip(ctx_vec, w[f"emb_{c}"][1])]
+    for c in nw.DENSE_NUMERIC:
+        u = [(0.5 * w[f"num_{c}_W"][0][j] + w[f"num_{c}_b"][j]) / math.sqrt(1 + 1e-5) for j in range(ctx)]
+        ctx_vec = [a + max(b, 0.0) for a, b in zip(ctx_vec, u)]
+    x = [v for i in row["lag_city_codes"] for v in w["city_emb"][i]]
+    x += [v for i in row["lag_country_codes"] for v in w["country_emb"][i]] + ctx_vec
+    h1 = block(x, "b1")
+    h2 = [a + b for a, b in zip(block(h1, "b2"), h1)]
+    h3 = block(h2, "b3")
+    logits = [sum(h3[d] * w["city_emb"][i][d] for d in range(ctx)) + w["city_bias"][i] for i in range(V)]
+    want = sorted(range(V), key=lambda i: (-logits[i], i))
+    assert list(got["code"]) == want
+    assert list(got["score"]) == pytest.approx([logits[i] for i in want], rel=1e-9)

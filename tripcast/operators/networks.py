@@ -1,0 +1,256 @@
+"""Batch inference of the recurrent and feed-forward rankers from a stored weight table.
+
+A weight table is ``(model, tensor, row, values)``: one row per matrix row, so a
+model of any size is stored as plain Parquet beside its dictionaries.  Scoring
+is a map-only job: the weights of one model (bounded by the vocabulary and the
+layer widths, checked against ``MAX_WEIGHT_VALUES``) are broadcast, and each
+task scores blocks of its feature rows with NumPy, keeping only the best
+``k`` cities per row - the rows-by-cities score matrix never leaves the task.
+
+Recurrent ranker (cell ``gru``, ``lstm``, ``gru_lstm`` in series, or
+``gru+lstm`` side by side):
+
+* the five previous-city codes are embedded with one shared table and run
+  through the cell (Keras gate layout: GRU ``z, r, h`` with the reset applied
+  after the recurrent product, LSTM ``i, f, c, o``); the last state is kept;
+* it is joined with the embeddings of the other coded inputs and the raw
+  trip facts, then two blocks of dense, batch norm (inference, epsilon 1e-3)
+  and ReLU give ``x1`` and ``x2``;
+* ``p0`` is a softmax over all cities of a dense layer of ``x2``; over the top
+  ``k`` of ``p0``, ``p1`` and ``p2`` are softmaxes of ``context . item`` with
+  contexts from dense layers of ``x1`` and ``x2``, each plus 1e-6;
+* the score is ``(p0 + s(a) p1 + s(b) p2) / (1 + s(a) + s(b))``, ``s`` the sigmoid.
+
+Feed-forward ranker: the sum of 64-wide context vectors (one lookup per coded
+input and one dense, batch norm, ReLU unit per numeric input) is joined with
+the embeddings of the five previous cities and countries; three blocks of
+dense, batch norm and PReLU (the second with a residual connection) give a
+vector scored by dot product against the city table.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WEIGHT_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("tensor", T.StringType()),
+        T.StructField("row", T.IntegerType()),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
+    ]
+)
+MAX_WEIGHT_VALUES = 200_000_000
+RECURRENT_CATEGORICAL = [
+    "mn_", "dy1_", "dy2_", "length_", "device_class_", "affiliate_id_", "booker_country_", "hotel_lag1",
+    "city_first", "gap_", "isweekend_", "season_",
+]
+RECURRENT_NUMERIC = ["icount", "dcount", "length_total"]
+RECURRENT_LAGS = ["city_id_lag5", "city_id_lag4", "city_id_lag3", "city_id_lag2", "city_id_lag1"]
+DENSE_CATEGORICAL = ["mn", "dy1", "dy2", "first_city", "first_country", "booker_country_", "device_class_", "weekend"]
+DENSE_NUMERIC = ["length", "trip_length", "N", "log_icount", "log_dcount", "lapse"]
+SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("code", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+
+
+def weights_to_table(spark, model: str, tensors: dict[str, np.ndarray]) -> DataFrame:
+    """Store named arrays as weight-table rows: a vector as row -1, a matrix one row per row."""
+    rows = []
+    for name, arr in tensors.items():
+        a = np.asarray(arr, dtype=np.float64)
+        if a.ndim == 1:
+            rows.append((model, name, -1, a.tolist()))
+        else:
+            rows.extend((model, name, i, r.tolist()) for i, r in enumerate(a))
+    return spark.createDataFrame(rows, WEIGHT_SCHEMA)
+
+
+def load_weights(weights: DataFrame, model: str) -> dict[str, np.ndarray]:
+    """Collect one model's tensors after checking their size; row -1 holds a vector."""
+    part = weights.filter(F.col("model") == model)
+    size = part.select(F.sum(F.size("values"))).first()[0] or 0
+    if size > MAX_WEIGHT_VALUES:
+        raise ValueError(f"model {model!r} holds {size} values, over the broadcast bound {MAX_WEIGHT_VALUES}")
+    out: dict[str, list] = {}
+    for r in part.select("tensor", "row", "values").collect():
+        out.setdefault(r["tensor"], []).append((r["row"], r["values"]))
+    tensors = {}
+    for name, rows in out.items():
+        rows.sort()
+        a = np.array([v for _, v in rows], dtype=np.float64)
+        tensors[name] = a[0] if rows[0][0] == -1 else a
+    return tensors
+
+
+def _kernels():
+    """NumPy forward passes, built here so Spark ships them to the workers by value."""
+
+    def sigmoid(x):
+        return 1.0 / (1.0 + np.exp(-x))
+
+    def softmax(z):
+        z = z - z.max(axis=1, keepdims=True)
+        e = np.exp(z)
+        return e / e.sum(axis=1, keepdims=True)
+
+    def batch_norm(x, w, name, eps):
+        return (x - w[f"{name}_mean"]) / np.sqrt(w[f"{name}_var"] + eps) * w[f"{name}_gamma"] + w[f"{name}_beta"]
+
+    def gru(seq, w, prefix):
+        kernel, recurrent, bias = w[f"{prefix}_W"], w[f"{prefix}_U"], w[f"{prefix}_b"]
+        hidden = recurrent.shape[0]
+        h = np.zeros((seq.shape[0], hidden))
+        for t in range(seq.shape[1]):
+            xw = seq[:, t, :] @ kernel + bias[0]
+            hu = h @ recurrent + bias[1]
+            z = sigmoid(xw[:, :hidden] + hu[:, :hidden])
+            r = sigmoid(xw[:, hidden : 2 * hidden] + hu[:, hidden : 2 * hidden])
+            cand = np.tanh(xw[:, 2 * hidden :] + r * hu[:, 2 * hidden :])
+            h = z * h + (1.0 - z) * cand
+        return h
+
+    def lstm(seq, w, prefix, return_sequence=False):
+        kernel, recurrent, bias = w[f"{prefix}_W"], w[f"{prefix}_U"], w[f"{prefix}_b"]
+        hidden = recurrent.shape[0]
+        h = np.zeros((seq.shape[0], hidden))
+        c = np.zeros_like(h)
+        states = []
+        for t in range(seq.shape[1]):
+            g = seq[:, t, :] @ kernel + h @ recurrent + bias
+            i = sigmoid(g[:, :hidden])
+            f = sigmoid(g[:, hidden : 2 * hidden])
+            cc = np.tanh(g[:, 2 * hidden : 3 * hidden])
+            o = sigmoid(g[:, 3 * hidden :])
+            c = f * c + i * cc
+            h = o * np.tanh(c)
+            states.append(h)
+        return np.stack(states, axis=1) if return_sequence else h
+
+    def gru_sequence(seq, w, prefix):
+        kernel, recurrent, bias = w[f"{prefix}_W"], w[f"{prefix}_U"], w[f"{prefix}_b"]
+        hidden = recurrent.shape[0]
+        h = np.zeros((seq.shape[0], hidden))
+        states = []
+        for t in range(seq.shape[1]):
+            xw = seq[:, t, :] @ kernel + bias[0]
+            hu = h @ recurrent + bias[1]
+            z = sigmoid(xw[:, :hidden] + hu[:, :hidden])
+            r = sigmoid(xw[:, hidden : 2 * hidden] + hu[:, hidden : 2 * hidden])
+            cand = np.tanh(xw[:, 2 * hidden :] + r * hu[:, 2 * hidden :])
+            h = z * h + (1.0 - z) * cand
+            states.append(h)
+        return np.stack(states, axis=1)
+
+    def recurrent_forward(pdf, w, cell, k, rerank):
+        seq = w["city_emb"][np.stack([pdf[c].to_numpy() for c in RECURRENT_LAGS], axis=1)]
+        if cell == "gru":
+            state = gru(seq, w, "gru")
+        elif cell == "lstm":
+            state = lstm(seq, w, "lstm")
+        elif cell == "gru_lstm":
+            state = lstm(gru_sequence(seq, w, "gru"), w, "lstm")
+        else:
+            state = np.concatenate([gru(seq, w, "gru"), lstm(seq, w, "lstm")], axis=1)
+        parts = [state]
+        parts += [w[f"emb_{c}"][pdf[c].to_numpy()] for c in RECURRENT_CATEGORICAL]
+        parts += [pdf[c].to_numpy(dtype=np.float64)[:, None] for c in RECURRENT_NUMERIC]
+        x = np.concatenate(parts, axis=1)
+        x1 = np.maximum(batch_norm(x @ w["d1_W"] + w["d1_b"], w, "bn1", 1e-3), 0.0)
+        x2 = np.maximum(batch_norm(x1 @ w["d2_W"] + w["d2_b"], w, "bn2", 1e-3), 0.0)
+        p0 = softmax(x2 @ w["out_W"] + w["out_b"])
+        kk = min(k, p0.shape[1])
+        top = np.argsort(-p0, axis=1, kind="stable")[:, :kk]
+        score = np.take_along_axis(p0, top, axis=1)
+        if rerank:
+            items = w["item_emb"][top]
+            c1 = x1 @ w["c1_W"] + w["c1_b"]
+            c2 = x2 @ w["c2_W"] + w["c2_b"]
+            p1 = softmax(np.einsum("nd,nkd->nk", c1, items)) + 1e-6
+            p2 = softmax(np.einsum("nd,nkd->nk", c2, items)) + 1e-6
+            sa, sb = sigmoid(w["mix_a"][0]), sigmoid(w["mix_b"][0])
+            score = (score + sa * p1 + sb * p2) / (1.0 + sa + sb)
+            order = np.argsort(-score, axis=1, kind="stable")
+            top = np.take_along_axis(top, order, axis=1)
+            score = np.take_along_axis(score, order, axis=1)
+        return top, score
+
+    def prelu(x, alpha):
+        return np.where(x > 0, x, alpha * x)
+
+    def dense_forward(pdf, w, k):
+        ctx = sum(w[f"emb_{c}"][pdf[c].to_numpy()] for c in DENSE_CATEGORICAL)
+        for c in DENSE_NUMERIC:
+            v = pdf[c].to_numpy(dtype=np.float64)[:, None]
+            ctx = ctx + np.maximum(batch_norm(v @ w[f"num_{c}_W"] + w[f"num_{c}_b"], w, f"num_{c}_bn", 1e-5), 0.0)
+        cities = w["city_emb"][np.stack(pdf["lag_city_codes"].to_numpy())]
+        countries = w["country_emb"][np.stack(pdf["lag_country_codes"].to_numpy())]
+        x = np.concatenate([cities.reshape(len(pdf), -1), countries.reshape(len(pdf), -1), ctx], axis=1)
+        h1 = prelu(batch_norm(x @ w["b1_W"] + w["b1_b"], w, "b1_bn", 1e-5), w["b1_alpha"][0])
+        h2 = prelu(batch_norm(h1 @ w["b2_W"] + w["b2_b"], w, "b2_bn", 1e-5), w["b2_alpha"][0]) + h1
+        h3 = prelu(batch_norm(h2 @ w["b3_W"] + w["b3_b"], w, "b3_bn", 1e-5), w["b3_alpha"][0])
+        logits = h3 @ w["city_emb"].T + w["city_bias"]
+        kk = min(k, logits.shape[1])
+        top = np.argsort(-logits, axis=1, kind="stable")[:, :kk]
+        return top, np.take_along_axis(logits, top, axis=1)
+
+    def emit(keys, top, score):
+        n, kk = top.shape
+        return pd.DataFrame(
+            {
+                "key": np.repeat(np.asarray(keys, dtype=object), kk),
+                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
+                "code": top.reshape(-1).astype(np.int32),
+                "score": score.reshape(-1).astype(np.float64),
+            }
+        )
+
+    return recurrent_forward, dense_forward, emit
+
+
+def _run(rows: DataFrame, weights: dict, forward, block: int) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+    _, _, emit = _kernels()
+
+    def score(batches):
+        w = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), block):
+                chunk = pdf.iloc[start : start + block]
+                top, s = forward(chunk, w)
+                yield emit(chunk["key"].to_numpy(), top, s)
+
+    return rows.mapInPandas(score, SCORE_SCHEMA)
+
+
+def score_recurrent(
+    features: DataFrame, weights: DataFrame, model: str, cell: str = "gru", k: int = 50, rerank: bool = True, block: int = 1024
+) -> DataFrame:
+    """Top ``k`` city codes per feature row (``key`` plus the coded inputs) and their mixed scores."""
+    if cell not in ("gru", "lstm", "gru_lstm", "gru+lstm"):
+        raise ValueError("cell must be gru, lstm, gru_lstm or gru+lstm")
+    w = load_weights(weights, model)
+    recurrent_forward, _, _ = _kernels()
+    rows = features.select("key", *RECURRENT_LAGS, *RECURRENT_CATEGORICAL, *RECURRENT_NUMERIC)
+    return _run(rows, w, lambda pdf, ww: recurrent_forward(pdf, ww, cell, k, rerank), block)
+
+
+def score_dense(features: DataFrame, weights: DataFrame, model: str, k: int = 50, block: int = 1024) -> DataFrame:
+    """Top ``k`` city codes per feature row of the feed-forward ranker and their logits.
+
+    ``features`` carries ``key``, the coded inputs, the numeric inputs and
+    ``lag_city_codes`` / ``lag_country_codes`` arrays of five codes each.
+    """
+    w = load_weights(weights, model)
+    _, dense_forward, _ = _kernels()
+    rows = features.select("key", *DENSE_CATEGORICAL, *DENSE_NUMERIC, "lag_city_codes", "lag_country_codes")
+    return _run(rows, w, lambda pdf, ww: dense_forward(pdf, ww, k), block)
