@@ -4,12 +4,20 @@ A model is a table ``(run, fold, role, city_id, bias, vector)``: ``context``
 vectors for the city a trip comes from, ``item`` vectors (with bias) for the
 city it goes to.
 
-Scoring every city for every row is a rows-by-vocabulary product.  It is never
-expressed as a join: the item matrix - bounded by the number of cities, checked
-against ``MAX_ITEMS`` before it is shipped - is broadcast to the executors, and
-each task multiplies blocks of its rows with NumPy and keeps only the best
-``k`` cities per row.  Only the context vectors travel with the rows, through a
-join on the context city.
+Scoring every city for every row is a rows-by-vocabulary product.  While the
+item table is within ``MAX_ITEMS`` cities per fold it is broadcast to the
+executors, and each task multiplies blocks of its rows with NumPy and keeps
+only the best ``k`` cities per row; only the context vectors travel with the
+rows, through a join on the context city.
+
+Beyond that bound nothing goes through the driver: rows are hashed into
+buckets of about ``ROW_BLOCK`` rows and cities into blocks of about
+``ITEM_BLOCK`` cities, each (bucket, block) cell is one co-grouped task that
+keeps its best ``k`` cities per row, and a rank window over the few partial
+lists of a row picks the final ``k``.  Softmax normalisers over all cities are
+combined the same way (a log-sum-exp per cell, summed per row) in a first pass.
+Both paths give the same ranking; the grid moves rows ``blocks`` times and
+cities ``buckets`` times, as a blocked matrix product does.
 
 Re-ranking touches only a list's own cities, so it stays in DataFrame
 expressions: a join to the item vectors and a softmax window per list.
@@ -25,6 +33,7 @@ from pyspark.sql import types as T
 
 from tripcast.functions.columns import array_dot
 from tripcast.operators.lists import LIST_KEY, to_long, with_list_uid
+from tripcast.sources.workspace import materialize
 
 # Largest item table shipped to executors: 2 million cities of 16 floats is
 # about 256 MB in double precision.
@@ -32,6 +41,9 @@ MAX_ITEMS = 2_000_000
 # Scores held at once per task: rows in a block times cities.
 BLOCK_CELLS = 1 << 22
 RERANK_FLOOR = 1e-6
+# Grid path: cities per block and rows per bucket of one co-grouped cell.
+ITEM_BLOCK = 200_000
+ROW_BLOCK = 200_000
 
 SCORED_SCHEMA = T.StructType(
     [
@@ -51,33 +63,6 @@ def model_part(vectors: DataFrame, run: str, role: str, fold: int | None = None)
     return part.dropDuplicates(["run", "fold", "role", "city_id"])
 
 
-def _item_matrices(items: DataFrame, folds: list[int]):
-    """City ids (ascending) and, per fold, the item matrix and bias aligned to them.
-
-    A city missing from a fold gets a bias of minus infinity there, so it
-    takes no probability from that fold.
-    """
-    n = items.count()
-    if n > MAX_ITEMS * len(folds):
-        raise ValueError(f"{n} item vectors exceed the broadcast bound of {MAX_ITEMS} per fold")
-    pdf = items.select("fold", "city_id", "bias", "vector").toPandas()
-    ids = np.sort(pdf["city_id"].unique())
-    pos = {c: i for i, c in enumerate(ids)}
-    d = len(pdf["vector"].iloc[0]) if len(pdf) else 0
-    mats, biases = [], []
-    for f in folds:
-        part = pdf[pdf["fold"] == f]
-        m = np.zeros((len(ids), d))
-        b = np.full(len(ids), -np.inf)
-        idx = part["city_id"].map(pos).to_numpy()
-        if len(part):
-            m[idx] = np.stack(part["vector"].to_numpy()).astype(np.float64)
-            b[idx] = part["bias"].to_numpy(dtype=np.float64)
-        mats.append(m)
-        biases.append(b)
-    return ids, mats, biases
-
-
 def _kernels():
     """NumPy helpers for the scoring tasks.
 
@@ -107,21 +92,54 @@ def _kernels():
         e = np.exp(z)
         return e / e.sum(axis=1, keepdims=True)
 
-    return top_k, emit, softmax
-
-
-def score_by_dot(rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: int = 50) -> DataFrame:
+    def logsumexp(z):
+        m = np.max(z, axis=1)
+        safe = np.where(np.isfinite(m), m, 0.0)
+        return safe + np.log(np.exp(z - safe[:, None]).sum(axis=1))
+
+    def aligned(pdf, folds):
+        """City ids (ascending) of ``pdf`` and, per fold, the item matrix and bias aligned to them.
+
+        A city missing from a fold gets a bias of minus infinity there, so it
+        takes no probability from that fold.
+        """
+        ids = np.sort(pdf["city_id"].unique())
+        pos = pd.Series(np.arange(len(ids)), index=ids)
+        d = len(pdf["vector"].iloc[0]) if len(pdf) else 0
+        mats, biases = [], []
+        for f in folds:
+            part = pdf[pdf["fold"] == f]
+            m = np.zeros((len(ids), d))
+            b = np.full(len(ids), -np.inf)
+            if len(part):
+                idx = pos.loc[part["city_id"].to_numpy()].to_numpy()
+                m[idx] = np.stack(part["vector"].to_numpy()).astype(np.float64)
+                b[idx] = part["bias"].to_numpy(dtype=np.float64)
+            mats.append(m)
+            biases.append(b)
+        return ids, mats, biases
+
+    return top_k, emit, softmax, logsumexp, aligned
+
+
+def score_by_dot(
+    rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: int = 50, max_items: int = MAX_ITEMS
+) -> DataFrame:
     """Top ``k`` cities per row by ``context . item + bias``; ``rows`` has ``utrip_id, ctx_city``.
 
     Rows whose context city has no context vector are left out.
     """
     contexts = model_part(vectors, run, "context", fold).select(
-        F.col("city_id").alias("ctx_city"), F.col("vector").alias("ctx")
+        F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{fold}")
     )
-    with_ctx = rows.join(contexts, "ctx_city", "inner").select("utrip_id", "ctx")
-    ids, mats, biases = _item_matrices(model_part(vectors, run, "item", fold), [fold])
+    with_ctx = rows.join(contexts, "ctx_city", "inner").select("utrip_id", f"ctx{fold}")
+    items = model_part(vectors, run, "item", fold)
+    if items.count() > max_items:
+        return _grid_rank(with_ctx, items, [fold], k, "raw").withColumnRenamed("value", "score")
+    ids, mats, biases = _kernels()[4](items.select("fold", "city_id", "bias", "vector").toPandas(), [fold])
     shared = rows.sparkSession.sparkContext.broadcast((ids, mats[0], biases[0]))
-    top_k_of, emit, _ = _kernels()
+    top_k_of, emit, _, _, _ = _kernels()
+    ctx_col = f"ctx{fold}"
 
     def score(batches):
         ids_, m, b = shared.value
@@ -130,7 +148,7 @@ def score_by_dot(rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: in
         for pdf in batches:
             for start in range(0, len(pdf), block):
                 chunk = pdf.iloc[start : start + block]
-                c = np.stack(chunk["ctx"].to_numpy()).astype(np.float64)
+                c = np.stack(chunk[ctx_col].to_numpy()).astype(np.float64)
                 top_ids, top_scores = top_k_of(c @ m.T + b, ids_, kk)
                 yield emit(chunk["utrip_id"].to_numpy(), top_ids, top_scores)
 
@@ -138,7 +156,13 @@ def score_by_dot(rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: in
 
 
 def average_folds(
-    rows: DataFrame, vectors: DataFrame, run: str, folds: list[int], k: int = 50, mode: str = "probabilities"
+    rows: DataFrame,
+    vectors: DataFrame,
+    run: str,
+    folds: list[int],
+    k: int = 50,
+    mode: str = "probabilities",
+    max_items: int = MAX_ITEMS,
 ) -> DataFrame:
     """Fold ensemble of the dot-product model over every city, top ``k`` per row.
 
@@ -155,10 +179,12 @@ def average_folds(
         keyed = keyed.join(ctx_f, "ctx_city", "inner" if mode == "logits" else "left")
     keyed = keyed.select("utrip_id", *[f"ctx{f}" for f in folds])
     items = model_part(vectors, run, "item").filter(F.col("fold").isin(folds))
-    ids, mats, biases = _item_matrices(items, folds)
+    if items.count() > max_items * len(folds):
+        return _grid_rank(keyed, items, folds, k, mode).withColumnRenamed("value", "prob")
+    ids, mats, biases = _kernels()[4](items.select("fold", "city_id", "bias", "vector").toPandas(), folds)
     shared = rows.sparkSession.sparkContext.broadcast((ids, mats, biases))
     n_folds = len(folds)
-    top_k_of, emit, softmax = _kernels()
+    top_k_of, emit, softmax, _, _ = _kernels()
 
     def score(batches):
         ids_, ms, bs = shared.value
@@ -190,6 +216,159 @@ def average_folds(
     return keyed.mapInPandas(score, schema)
 
 
+NORM_SCHEMA = T.StructType(
+    [
+        T.StructField("utrip_id", T.StringType()),
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("lse", T.DoubleType()),
+    ]
+)
+CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("utrip_id", T.StringType()),
+        T.StructField("city_id", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
+
+def _cell_kernel(folds: list[int], k: int, mode: str, stage: str):
+    """Work of one grid cell: the rows of a bucket against the cities of a block.
+
+    ``stage == "norm"`` emits each row's log-sum-exp over the block (per fold
+    for ``probabilities``, of the mean logit for ``logits``, as fold -1).
+    ``stage == "rank"`` emits each row's best ``k`` cities of the block by the
+    final score, using the whole-vocabulary normalisers carried as ``lse<f>``.
+    """
+    top_k_of, _, _, logsumexp, aligned = _kernels()
+    n_folds = len(folds)
+
+    def run(rows_pdf, items_pdf):
+        columns = ["utrip_id", "fold", "lse"] if stage == "norm" else ["utrip_id", "city_id", "value"]
+        if rows_pdf.empty or items_pdf.empty:
+            return pd.DataFrame({c: [] for c in columns})
+        ids, ms, bs = aligned(items_pdf, folds)
+        kk = min(k, len(ids))
+        block = max(1, BLOCK_CELLS // max(1, len(ids) * n_folds))
+        out = []
+        for start in range(0, len(rows_pdf), block):
+            chunk = rows_pdf.iloc[start : start + block]
+            keys = chunk["utrip_id"].to_numpy()
+            logits = {}
+            for j, f in enumerate(folds):
+                col = chunk[f"ctx{f}"]
+                present = col.notna().to_numpy()
+                z = np.full((len(chunk), len(ids)), -np.inf)
+                if present.any():
+                    c = np.stack(col[present].to_numpy()).astype(np.float64)
+                    z[present] = c @ ms[j].T + bs[j]
+                logits[f] = (present, z)
+            if mode == "logits":
+                mean = sum(z for _, z in logits.values()) / n_folds
+            if stage == "norm":
+                if mode == "logits":
+                    parts = [(-1, np.ones(len(chunk), dtype=bool), logsumexp(mean))]
+                else:
+                    parts = [(f, present, logsumexp(z)) for f, (present, z) in logits.items()]
+                for f, present, lse in parts:
+                    keep = present & np.isfinite(lse)
+                    out.append(pd.DataFrame({"utrip_id": keys[keep], "fold": np.int32(f), "lse": lse[keep]}))
+                continue
+            if mode == "raw":
+                value = logits[folds[0]][1]
+            elif mode == "logits":
+                value = np.exp(mean - chunk["lse-1"].to_numpy(dtype=np.float64)[:, None])
+            else:
+                value = np.zeros((len(chunk), len(ids)))
+                for f, (present, z) in logits.items():
+                    lse = chunk[f"lse{f}"].to_numpy(dtype=np.float64)
+                    ok = present & np.isfinite(lse)
+                    value[ok] += np.exp(z[ok] - lse[ok][:, None])
+                value /= n_folds
+            top_ids, top_values = top_k_of(value, ids, kk)
+            out.append(
+                pd.DataFrame(
+                    {
+                        "utrip_id": np.repeat(keys, kk),
+                        "city_id": top_ids.reshape(-1).astype(np.int64),
+                        "value": top_values.reshape(-1),
+                    }
+                )
+            )
+        return pd.concat(out, ignore_index=True) if out else pd.DataFrame({c: [] for c in columns})
+
+    return run
+
+
+def _grid_rank(
+    keyed: DataFrame,
+    items: DataFrame,
+    folds: list[int],
+    k: int,
+    mode: str,
+    item_block: int | None = None,
+    row_block: int | None = None,
+) -> DataFrame:
+    """``(utrip_id, rank, city_id, value)``: the best ``k`` cities per row without a broadcast.
+
+    ``keyed`` has one row per ``utrip_id`` with context vectors ``ctx<f>``;
+    ``items`` has ``fold, city_id, bias, vector``.  ``mode`` is ``raw`` (the
+    logit of the single fold), ``probabilities`` or ``logits``.
+    """
+    item_block = item_block or ITEM_BLOCK
+    row_block = row_block or ROW_BLOCK
+    keyed = materialize(keyed)
+    items = materialize(items.select("fold", "city_id", "bias", "vector"))
+    blocks = max(1, -(-items.select("city_id").distinct().count() // item_block))
+    buckets = max(1, -(-keyed.count() // row_block))
+    cell = ["_bucket", "_block"]
+
+    def row_cells(df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64("utrip_id"), F.lit(buckets)).cast("int")).withColumn(
+            "_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        )
+
+    item_cells = items.withColumn("_block", F.pmod(F.xxhash64("city_id"), F.lit(blocks)).cast("int")).withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    )
+    rows = keyed
+    if mode != "raw":
+        norms = (
+            row_cells(keyed)
+            .groupBy(*cell)
+            .cogroup(item_cells.groupBy(*cell))
+            .applyInPandas(_cell_kernel(folds, k, mode, "norm"), NORM_SCHEMA)
+        )
+        totals = (
+            norms.groupBy("utrip_id", "fold")
+            .agg(F.max("lse").alias("_m"), F.collect_list("lse").alias("_parts"))
+            .select(
+                "utrip_id",
+                "fold",
+                (
+                    F.col("_m")
+                    + F.log(F.aggregate("_parts", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("_m"))))
+                ).alias("lse"),
+            )
+        )
+        pivot_folds = [-1] if mode == "logits" else folds
+        wide = totals.groupBy("utrip_id").pivot("fold", pivot_folds).agg(F.first("lse"))
+        wide = wide.select("utrip_id", *[F.col(str(f)).alias(f"lse{f}") for f in pivot_folds])
+        rows = keyed.join(wide, "utrip_id", "left")
+    partial = (
+        row_cells(rows)
+        .groupBy(*cell)
+        .cogroup(item_cells.groupBy(*cell))
+        .applyInPandas(_cell_kernel(folds, k, mode, "rank"), CELL_SCHEMA)
+    )
+    order = Window.partitionBy("utrip_id").orderBy(F.col("value").desc(), F.col("city_id").asc())
+    return (
+        partial.withColumn("rank", F.row_number().over(order).cast("int"))
+        .filter(F.col("rank") <= k)
+        .select("utrip_id", "rank", "city_id", "value")
+    )
+
+
 def rerank(lists: DataFrame, prev_city: DataFrame, vectors: DataFrame, run: str, floor: float = RERANK_FLOOR) -> DataFrame:
     """Softmax of ``context . item`` over each list's cities that have a vector, plus ``floor``.
 
