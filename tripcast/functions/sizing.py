@@ -18,14 +18,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.sources.workspace import materialize
+
 def dense_index(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
     """Add a 0-based position in the global order of ``order_cols``.
 
-    The table is range-sorted across partitions; each row gets its index within
-    its partition plus the number of rows in all earlier partitions.  Only the
-    per-partition counts (one row per partition) are combined in one place.
+    The table is range-sorted across partitions and checkpointed, so the
+    partitions the offsets are counted on are the ones that are numbered; each
+    row gets its index within its partition plus the number of rows in all
+    earlier partitions.  Only the per-partition counts (one row per partition)
+    are combined in one place.
     """
-    ordered = df.orderBy(*order_cols).withColumn("_row_uid", F.monotonically_increasing_id())
+    sorted_once = materialize(df.orderBy(*order_cols))
+    ordered = sorted_once.withColumn("_row_uid", F.monotonically_increasing_id())
     with_part = ordered.withColumn("_part", F.shiftright(F.col("_row_uid"), 33)).withColumn(
         "_local", F.col("_row_uid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -9,9 +9,11 @@ broadcasts them when their measured size allows (see ``tripcast.functions.sizing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.functions.sizing import dense_index
+
 
 DICTIONARY_COLUMNS = ["city_id", "hotel_country", "booker_country", "device_class", "affiliate_id"]
 CODE_NAMES = {
@@ -27,8 +29,10 @@ def fit_dictionaries(df: DataFrame, columns: list[str] = DICTIONARY_COLUMNS) ->
     """Dense codes per column over the distinct non-null values.
 
     Values are stacked into one long table with a numeric and a text sort key,
-    de-duplicated (partial aggregation first), then numbered per column.  The
-    numbering window holds one column's vocabulary per partition.
+    de-duplicated (partial aggregation first), then numbered in one global
+    order of ``(column, value)`` spread over range partitions; a column's codes
+    are its positions minus the position of its first value.  No task holds a
+    whole column's vocabulary.
     """
     numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("long", "integer", "short", "byte")}
     entries = []
@@ -44,9 +48,11 @@ def fit_dictionaries(df: DataFrame, columns: list[str] = DICTIONARY_COLUMNS) ->
         )
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     distinct = long.filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("num", "txt")
-    return distinct.select(
-        "column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code")
+    indexed = dense_index(distinct, ["column_name", "num", "txt"], "_pos")
+    # One row per dictionary column: a bounded table, broadcast by design.
+    starts = indexed.groupBy("column_name").agg(F.min("_pos").alias("_start"))
+    return indexed.join(F.broadcast(starts), "column_name").select(
+        "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("code")
     )
 
 
