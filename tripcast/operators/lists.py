@@ -24,8 +24,13 @@ LIST_COLUMNS = [*LIST_KEY, "city_ids", "scores"]
 
 
 def distinct_lists(lists: DataFrame) -> DataFrame:
-    """Drop exact repeat rows; the exchange on ``utrip_id`` serves all later per-trip steps."""
-    return lists.select(*LIST_COLUMNS).repartition("utrip_id").dropDuplicates(LIST_COLUMNS)
+    """Drop exact repeat rows.
+
+    The de-duplication is an aggregate on every column, combined map-side
+    before its exchange, so a list repeated a very large number of times never
+    gathers in one task; per-trip steps cluster on ``utrip_id`` afterwards.
+    """
+    return lists.select(*LIST_COLUMNS).dropDuplicates(LIST_COLUMNS)
 
 
 def _pairs():
@@ -97,15 +102,26 @@ def with_list_uid(lists: DataFrame) -> DataFrame:
 def softmax_lists(lists: DataFrame, scale: float = 1.0) -> DataFrame:
     """Per list, ``exp(s (x - max)) / sum`` over its positions.
 
-    The list is exploded and normalised with a window over the list's own rows;
-    the window key starts with ``utrip_id``, so it reuses the lists' layout and
-    adds no exchange.  A content hash keeps two versions of a list apart.
+    Computed on the list's arrays with higher-order functions, then exploded:
+    each list is normalised inside the row that holds it, so there is no
+    window and no exchange.  Null scores stay null and count as zero in the sum.
     """
-    long = to_long(with_list_uid(lists), carry=["list_uid"])
-    w = Window.partitionBy(*LIST_KEY, "list_uid")
-    shifted = long.withColumn("_e", F.exp((F.col("score") - F.max("score").over(w)) * F.lit(float(scale))))
-    return shifted.select(
-        *LIST_KEY, "rank", "city_id", (F.col("_e") / F.sum("_e").over(w)).alias("p")
+    pairs = _pairs()
+    top = F.array_max(F.transform(pairs, lambda p: p["score"]))
+    expd = F.transform(
+        pairs,
+        lambda p: F.struct(
+            p["city_id"].alias("city_id"), F.exp((p["score"] - top) * F.lit(float(scale))).alias("e")
+        ),
+    )
+    total = F.aggregate(expd, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["e"], F.lit(0.0)))
+    probs = F.transform(expd, lambda x: F.struct(x["city_id"].alias("city_id"), (x["e"] / total).alias("p")))
+    exploded = lists.select(*LIST_KEY, F.posexplode(probs).alias("pos", "q"))
+    return exploded.select(
+        *LIST_KEY,
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("q.city_id").alias("city_id"),
+        F.col("q.p").alias("p"),
     )
 
 
@@ -163,10 +179,13 @@ def top_k_rows(ranked: DataFrame, score: str, k: int, partition: list[str]) -> D
 
 def audit_lists(lists: DataFrame, full_length: int = 50) -> DataFrame:
     """Every list with a defect: repeats, versions, repeated cities, rising scores, short or mismatched."""
-    per_row = lists.select(
+    # Repeats of a row collapse map-side first; the flags depend only on the
+    # row's content, so they are computed once per distinct row.
+    distinct_rows = lists.groupBy(*LIST_KEY, "city_ids", "scores").agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = distinct_rows.select(
         *LIST_KEY,
-        "city_ids",
-        "scores",
+        "_copies",
+        F.size("city_ids").alias("_size"),
         (F.size(F.array_distinct("city_ids")) < F.size("city_ids")).alias("_rep"),
         F.exists(
             F.sequence(F.lit(2), F.greatest(F.size("scores"), F.lit(2))),
@@ -175,9 +194,9 @@ def audit_lists(lists: DataFrame, full_length: int = 50) -> DataFrame:
         (F.size("city_ids") != F.size("scores")).alias("_mis"),
     )
     grouped = per_row.groupBy(*LIST_KEY).agg(
-        F.count(F.lit(1)).cast("long").alias("copies"),
-        F.count_distinct(F.struct("city_ids", "scores")).cast("long").alias("versions"),
-        F.min(F.size("city_ids")).alias("_len"),
+        F.sum("_copies").cast("long").alias("copies"),
+        F.count(F.lit(1)).cast("long").alias("versions"),
+        F.min("_size").alias("_len"),
         F.bool_or("_rep").alias("repeated_city"),
         F.bool_or("_asc").alias("ascending_scores"),
         F.bool_or("_mis").alias("mismatch"),

@@ -107,19 +107,19 @@ def quarantine(train: DataFrame, test: DataFrame) -> DataFrame:
 def record_versions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Records delivered more than once: copies, distinct versions and changed columns.
 
-    One exchange on ``row_id``: the distinct-row grouping and the per-record
-    summary both cluster on it, so the planner reuses that partitioning.
+    Exact repeats are counted by a grouping on every column, which combines
+    them map-side, so a record delivered a very large number of times costs
+    one partial row per task.  The per-record summary then runs over distinct
+    versions only, with aggregates that also combine map-side: a column
+    changed when its smallest and largest non-null values differ, or when it is
+    null in some versions only.
     """
     loads = train.select(*BOOKING_COLUMNS).unionByName(test.select(*BOOKING_COLUMNS))
-    distinct_rows = (
-        loads.repartition("row_id")
-        .groupBy(*BOOKING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    distinct_rows = loads.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     compared = sorted(c for c in BOOKING_COLUMNS if c != "loaded_at")
 
     def differs(c: str):
-        return (F.count_distinct(F.col(c)) > 1) | (
+        return F.coalesce(F.min(F.col(c)) != F.max(F.col(c)), F.lit(False)) | (
             F.max(F.col(c).isNull().cast("int")) + F.max(F.col(c).isNotNull().cast("int")) == 2
         )
 

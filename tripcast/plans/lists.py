@@ -74,7 +74,7 @@ def restrict_vocabulary(spark: SparkSession, folder: str, size: int = 1000) -> D
 
 def candidate_list_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Lists with a defect, written beside the lists."""
-    audit = li.audit_lists(Tables(spark, folder).candidate_lists().repartition("utrip_id"))
+    audit = li.audit_lists(Tables(spark, folder).candidate_lists())
     return write_and_reload(audit, f"{new_output_dir(spark, 'candidate_list_audit')}/audit")
 
 
