@@ -104,24 +104,33 @@ def softmax_lists(lists: DataFrame, scale: float = 1.0) -> DataFrame:
 
     Computed on the list's arrays with higher-order functions, then exploded:
     each list is normalised inside the row that holds it, so there is no
-    window and no exchange.  Null scores stay null and count as zero in the sum.
+    window and no exchange.  The list maximum is paired with every position
+    through ``array_repeat`` rather than read inside the lambda, and the sum
+    is taken below the explode, so each is computed once per list.  Null
+    scores stay null and count as zero in the sum.
     """
     pairs = _pairs()
-    top = F.array_max(F.transform(pairs, lambda p: p["score"]))
+    top = F.array_max(F.slice("scores", 1, F.size(pairs)))
+    shifted = F.arrays_zip(pairs.alias("pair"), F.array_repeat(top, F.size(pairs)).alias("top"))
     expd = F.transform(
-        pairs,
-        lambda p: F.struct(
-            p["city_id"].alias("city_id"), F.exp((p["score"] - top) * F.lit(float(scale))).alias("e")
+        shifted,
+        lambda z: F.struct(
+            z["pair"]["city_id"].alias("city_id"),
+            F.exp((z["pair"]["score"] - z["top"]) * F.lit(float(scale))).alias("e"),
         ),
     )
-    total = F.aggregate(expd, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["e"], F.lit(0.0)))
-    probs = F.transform(expd, lambda x: F.struct(x["city_id"].alias("city_id"), (x["e"] / total).alias("p")))
-    exploded = lists.select(*LIST_KEY, F.posexplode(probs).alias("pos", "q"))
-    return exploded.select(
+    staged = lists.select(*LIST_KEY, expd.alias("_exp"))
+    staged = staged.withColumn(
+        "_total", F.aggregate("_exp", F.lit(0.0), lambda acc, x: acc + F.coalesce(x["e"], F.lit(0.0)))
+    )
+    # The outer explode keeps the optimiser from copying the array expressions
+    # into an inferred non-empty filter; empty lists are dropped right after.
+    exploded = staged.select(*LIST_KEY, "_total", F.posexplode_outer("_exp").alias("pos", "q"))
+    return exploded.filter(F.col("pos").isNotNull()).select(
         *LIST_KEY,
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("q.city_id").alias("city_id"),
-        F.col("q.p").alias("p"),
+        (F.col("q.e") / F.col("_total")).alias("p"),
     )
 
 
