@@ -1,13 +1,14 @@
 """Helpers that keep numbering and joins safe as the data grows.
 
-Broadcast policy of the library: no join carries a broadcast hint.  Dimension
-tables (dictionaries, city counts, vector tables, per-context lists) are joined
-plainly, and adaptive query execution decides from the measured size of each
-shuffle stage whether to broadcast it (``spark.sql.adaptive.autoBroadcastJoinThreshold``)
-or to keep a sort-merge join, splitting skewed partitions
-(``spark.sql.adaptive.skewJoin.enabled``).  The size check is therefore made on
-runtime statistics, and a table that outgrows the bound falls back to a
-shuffle join instead of failing the driver.
+Broadcast policy of the library: a dimension table (a dictionary, a per-city
+table) is broadcast only after its rows are counted and found within
+``BROADCAST_ROWS``; such tables grow with the vocabulary, not with the stays,
+so the count is cheap and the hint saves a full shuffle of the large side
+that adaptive execution would only undo after it had been written.  Beyond
+the bound the join stays a plain shuffle join: adaptive query execution then
+decides from measured sizes (``spark.sql.adaptive.autoBroadcastJoinThreshold``)
+and splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``), so a
+table that outgrows the bound never fails the driver.
 
 ``dense_index`` numbers rows in a global order without moving the table into
 one partition.
@@ -20,6 +21,24 @@ from pyspark.sql import functions as F
 
 from tripcast.sources.workspace import materialize
 
+# Largest dimension table, in rows, that a join broadcasts to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_within(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table`` marked for broadcast when its counted ``rows`` are within ``max_rows``, else unchanged."""
+    return F.broadcast(table) if rows <= max_rows else table
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count ``table`` and mark it for broadcast when it is within ``max_rows`` rows.
+
+    Meant for dimension tables whose plan is cheap to run twice (a dictionary
+    or a count table read from a checkpoint).
+    """
+    return broadcast_within(table, table.count(), max_rows)
+
+
 def dense_index(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
     """Add a 0-based position in the global order of ``order_cols``.
 

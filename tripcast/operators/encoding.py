@@ -3,8 +3,9 @@
 Codes are dense, 0-based and ascending by typed value (numbers numerically,
 strings by code point).  A dictionary is data - ``(column_name, value, code)`` -
 so it can be written once and applied to new rows later.  Dictionaries and
-count tables grow with the vocabulary, not with the stays; adaptive execution
-broadcasts them when their measured size allows (see ``tripcast.functions.sizing``).
+count tables grow with the vocabulary, not with the stays; a join broadcasts
+one after counting its entries, and falls back to a shuffle join past the bound
+(see ``tripcast.functions.sizing``).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.sizing import dense_index
+from tripcast.functions.sizing import broadcast_if_small, broadcast_within, dense_index
 
 
 DICTIONARY_COLUMNS = ["city_id", "hotel_country", "booker_country", "device_class", "affiliate_id"]
@@ -71,13 +72,16 @@ def encode_columns(
     """
     shift = shift or {}
     dictionary_of = dictionary_of or {}
+    sizes = dictionary_sizes(dictionary)
     out = df
     for col, code_name in columns.items():
+        source = dictionary_of.get(col, col)
         codes = (
-            dictionary.filter(F.col("column_name") == dictionary_of.get(col, col)).select(
+            dictionary.filter(F.col("column_name") == source).select(
                 F.col("value").alias("_value"), F.col("code").alias("_code")
             )
         )
+        codes = broadcast_within(codes, sizes.get(source, 0))
         out = out.join(codes, out[col].cast("string") == codes["_value"], "left")
         out = out.withColumn(
             code_name,
@@ -88,6 +92,11 @@ def encode_columns(
     return out
 
 
+def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
+    """Entries per dictionary column: one small aggregate, one row per column."""
+    return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
+
+
 def decode_cities(coded: DataFrame, dictionary: DataFrame, code_col: str = "city_code", shift: int = 1) -> DataFrame:
     """Map padding-shifted city codes back to city ids; padding and unknown codes drop out."""
     cities = (
@@ -95,6 +104,7 @@ def decode_cities(coded: DataFrame, dictionary: DataFrame, code_col: str = "city
             (F.col("code") + F.lit(shift)).alias("_code"), F.col("value").cast("long").alias("city_id")
         )
     )
+    cities = broadcast_within(cities, dictionary_sizes(dictionary).get("city_id", 0))
     kept = coded.filter(F.col(code_col) >= shift)
     return kept.join(cities, kept[code_col] == cities["_code"], "inner").drop("_code", code_col)
 
@@ -126,9 +136,9 @@ def bucket_rare_inputs(history: DataFrame, counts: DataFrame, threshold: int = 1
     """Send rare cities in the history columns to ``bucket``; 0 (no stay) stays 0.
 
     The rare set is joined once per input column; it is bounded by the
-    vocabulary, so adaptive execution broadcasts it.
+    vocabulary and broadcast after a count (``counts`` should be a stored table).
     """
-    rare = counts.filter(F.col("stays") <= threshold).select(F.col("city_id").alias("_rare"))
+    rare = broadcast_if_small(counts.filter(F.col("stays") <= threshold).select(F.col("city_id").alias("_rare")))
     cols = [c for c in history.columns if c.startswith("city_lag")] + ["city_first"]
     out = history
     for c in cols:
@@ -140,8 +150,12 @@ def bucket_rare_inputs(history: DataFrame, counts: DataFrame, threshold: int = 1
 
 
 def bucket_rare_targets(stays: DataFrame, counts: DataFrame, threshold: int = 9, bucket: int = -1) -> DataFrame:
-    """Rare or uncounted cities to ``bucket`` everywhere; hidden targets (0) to null."""
-    c = counts.select(F.col("city_id").alias("_city"), F.col("stays").alias("_stays"))
+    """Rare or uncounted cities to ``bucket`` everywhere; hidden targets (0) to null.
+
+    Works on any table with ``city_id`` (stays or directed trips): the count
+    table (bounded by the vocabulary, best stored) is broadcast after a count.
+    """
+    c = broadcast_if_small(counts.select(F.col("city_id").alias("_city"), F.col("stays").alias("_stays")))
     joined = stays.join(c, stays["city_id"] == c["_city"], "left")
     hidden = F.col("city_id") == 0
     bucketed = (

@@ -96,14 +96,14 @@ def bucket_rare_inputs(spark: SparkSession, folder: str, threshold: int = 18) ->
     """History cities and first city with rare cities sent to the -1 bucket."""
     trips = tr.reversed_trips(stay_table(spark, folder, shared=True))
     history = tr.first_stay(tr.city_history(trips))
-    out = en.bucket_rare_inputs(history, en.city_counts(trips), threshold)
+    out = en.bucket_rare_inputs(history, materialize(en.city_counts(trips)), threshold)
     return out.select("trip_key", "dcount", "city_id", "city_first", *[f"city_lag{k}" for k in range(1, 6)])
 
 
 def bucket_rare_targets(spark: SparkSession, folder: str, threshold: int = 9) -> DataFrame:
     """Cities with rare ones bucketed everywhere and hidden targets nulled."""
     stays = stay_table(spark, folder, shared=True)
-    out = en.bucket_rare_targets(stays, en.visible_city_counts(stays), threshold)
+    out = en.bucket_rare_targets(stays, materialize(en.visible_city_counts(stays)), threshold)
     return out.select("row_id", "utrip_id", "dcount", "city_bucketed", "city_count")
 
 
@@ -125,7 +125,7 @@ def dense_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     stays = stay_table(spark, folder, shared=True)
     trips = tr.reversed_train_trips(stays, TRIP_EXTRA)
     dictionary = materialize(en.fit_dictionaries(stays))
-    return fe.dense_feature_table(trips, stays, dictionary, materialize(en.visible_city_counts(stays)))
+    return fe.dense_feature_table(trips, dictionary, materialize(en.visible_city_counts(stays)))
 
 
 def _augmented(spark: SparkSession, folder: str) -> DataFrame:
