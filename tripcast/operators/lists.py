@@ -140,8 +140,14 @@ def average_fold_lists(lists: DataFrame, n_lists: dict[str, int] = FOLD_LISTS) -
     An absent city counts as zero, so the divisor is the number of lists the
     family should have, not the number present.  A city listed twice in one list
     counts at its first position.
+
+    The lists are hash-partitioned on ``utrip_id`` while still one row per
+    list, before they are exploded: the averaging, the per-trip blend and the
+    per-trip ranking that follow all key on ``utrip_id`` plus other columns, so
+    this one exchange serves them all.  A trip holds a bounded number of lists
+    (families x folds), so the key is never hot.
     """
-    long = to_long(lists, first_only=True)
+    long = to_long(lists.repartition("utrip_id"), first_only=True)
     divisor = F.coalesce(
         *[F.when(F.col("family") == fam, F.lit(float(n))) for fam, n in n_lists.items()], F.lit(1.0)
     )
