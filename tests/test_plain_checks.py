@@ -154,3 +154,81 @@ def test_smoothed_batch_loss_by_hand(spark, name):
     expected = pd.DataFrame(rows, columns=["path", "run", "fold", "epoch", "loss", "smoothed_loss"])
     actual = reports.smoothed_batch_loss(spark, _folder(name)).toPandas()
     assert_same_rows(actual, expected)
+
+
+def _dense_rows_by_hand(stays: pd.DataFrame, threshold: int = 9, lags: int = 5) -> pd.DataFrame:
+    """Feed-forward inputs of every directed stay, one trip direction at a time."""
+    import math
+
+    visible = Counter(
+        int(r.city_id)
+        for r in stays.itertuples(index=False)
+        if (r.istest == 0 or r.icount > 0) and r.city_id is not None and int(r.city_id) != 0
+    )
+
+    def bucket(city):
+        if int(city) == 0:
+            return None
+        return int(city) if visible.get(int(city), 0) > threshold else -1
+
+    def code_of(column):
+        values = sorted({v for v in stays[column] if _none_if_nan(v) is not None})
+        return {v: i for i, v in enumerate(values)}
+
+    booker, device = code_of("booker_country"), code_of("device_class")
+    directions = []
+    for r in stays.itertuples(index=False):
+        directions.append((r.utrip_id, 0, r.dcount, r.icount, r))
+        if r.istest == 0:
+            directions.append((r.utrip_id + "_r", 1, r.icount, r.dcount, r))
+    by_key = defaultdict(dict)
+    for key, rev, d, i, r in directions:
+        by_key[key][d] = (rev, i, r)
+
+    def signed_log(x):
+        return math.copysign(math.log1p(abs(x)), x) if x else 0.0
+
+    rows = []
+    for key, stays_of in by_key.items():
+        first = stays_of[min(stays_of)][2]
+        last = stays_of[max(stays_of)][2]
+        span = signed_log((last.checkout - first.checkin).days)
+        for d, (rev, i, r) in stays_of.items():
+            earlier = [stays_of.get(d - k) for k in range(1, lags + 1)]
+            nights = (r.checkout - r.checkin).days
+            prev = stays_of.get(d - 1)
+            rows.append(
+                {
+                    "trip_key": key, "dcount": d, "reverse": rev,
+                    "lag_cities_": tuple(None if e is None else bucket(e[2].city_id) for e in earlier),
+                    "lag_countries_": tuple(None if e is None else _none_if_nan(e[2].hotel_country) for e in earlier),
+                    "mn": r.checkin.month - 1, "dy1": r.checkin.weekday(), "dy2": r.checkout.weekday(),
+                    "first_city": int(first.city_id), "first_country": _none_if_nan(first.hotel_country),
+                    "booker_country_": booker.get(_none_if_nan(r.booker_country), -1),
+                    "device_class_": device.get(_none_if_nan(r.device_class), -1),
+                    "season": (r.checkin.month - 1) // 3, "weekend": int(r.checkin.weekday() in (5, 6)),
+                    "_log_nights": math.log1p(nights), "_span": span, "_n": float(r.n),
+                    "log_icount": math.log1p(i), "log_dcount": math.log1p(d),
+                    "lapse": -1.0 if prev is None else float((r.checkin - prev[2].checkout).days),
+                    "city_id_": bucket(r.city_id),
+                }
+            )
+    out = pd.DataFrame(rows)
+    out["length"] = out["_log_nights"] - out["_log_nights"].mean()
+    out["trip_length"] = out["_span"] - out["_span"].mean()
+    out["N"] = (out["_n"] - out["_n"].mean()) / 3.0
+    return out.drop(columns=["_log_nights", "_span", "_n"])
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_dense_feature_table_by_hand(spark, stay_frames, name):
+    from tripcast.plans import features
+
+    stays = stay_frames[name].copy()
+    for c in ("checkin", "checkout"):
+        stays[c] = pd.to_datetime(stays[c]).dt.date
+    expected = _dense_rows_by_hand(stays)
+    actual = features.dense_feature_table(spark, _folder(name)).toPandas()
+    actual = actual[list(expected.columns)]
+    actual["lapse"] = actual["lapse"].astype(float)
+    assert_same_rows(actual, expected)
