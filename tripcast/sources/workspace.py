@@ -2,8 +2,9 @@
 
 Outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``;
 each job run takes a fresh sub-folder, so nothing is overwritten or removed.
-When a session has no checkpoint folder (a laptop or a test), one is created
-locally and set on the session.
+Only a local-mode session (a laptop or a test) without a checkpoint folder gets
+one created on this machine; on a cluster the folder must be set, since a
+machine-local folder is not visible to the executors and dies with the host.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
         root = tempfile.mkdtemp(prefix="tripcast-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
