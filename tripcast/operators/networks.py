@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.functions.ranking import top_k_kernel
+
 WEIGHT_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -94,6 +96,7 @@ def load_weights(weights: DataFrame, model: str) -> dict[str, np.ndarray]:
 
 def _kernels():
     """NumPy forward passes, built here so Spark ships them to the workers by value."""
+    best_columns = top_k_kernel()
 
     def sigmoid(x):
         return 1.0 / (1.0 + np.exp(-x))
@@ -169,7 +172,7 @@ def _kernels():
         x2 = np.maximum(batch_norm(x1 @ w["d2_W"] + w["d2_b"], w, "bn2", 1e-3), 0.0)
         p0 = softmax(x2 @ w["out_W"] + w["out_b"])
         kk = min(k, p0.shape[1])
-        top = np.argsort(-p0, axis=1, kind="stable")[:, :kk]
+        top = best_columns(p0, kk)
         score = np.take_along_axis(p0, top, axis=1)
         if rerank:
             items = w["item_emb"][top]
@@ -200,7 +203,7 @@ def _kernels():
         h3 = prelu(batch_norm(h2 @ w["b3_W"] + w["b3_b"], w, "b3_bn", 1e-5), w["b3_alpha"][0])
         logits = h3 @ w["city_emb"].T + w["city_bias"]
         kk = min(k, logits.shape[1])
-        top = np.argsort(-logits, axis=1, kind="stable")[:, :kk]
+        top = best_columns(logits, kk)
         return top, np.take_along_axis(logits, top, axis=1)
 
     def emit(keys, top, score):

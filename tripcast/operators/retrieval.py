@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.functions.columns import array_dot
+from tripcast.functions.ranking import top_k_kernel
 from tripcast.operators.lists import LIST_KEY, to_long, with_list_uid
 from tripcast.sources.workspace import materialize
 
@@ -71,9 +72,11 @@ def _kernels():
     having to be installed on the executors.
     """
 
+    best_columns = top_k_kernel()
+
     def top_k(scores, ids, k):
         """Best ``k`` columns per row by ``(score desc, city_id asc)``; ``ids`` are ascending."""
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        order = best_columns(scores, k)
         return ids[order], np.take_along_axis(scores, order, axis=1)
 
     def emit(keys, top_ids, top_scores, score_name="score"):
