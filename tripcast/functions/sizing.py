@@ -23,6 +23,9 @@ from tripcast.sources.workspace import materialize
 
 # Largest dimension table, in rows, that a join broadcasts to every task.
 BROADCAST_ROWS = 1_000_000
+# Largest table of ranked lists, in list entries (rows x list length), that a
+# join broadcasts: about 100 MB of (rank, city, score) entries.
+BROADCAST_CELLS = 4_000_000
 
 
 def broadcast_within(table: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
