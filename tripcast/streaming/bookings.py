@@ -80,6 +80,11 @@ def version_delta_stream(
     ``stream`` must carry ``row_id``, ``loaded_at`` and the group columns; a
     record with a null in one of the ``required`` columns counts in no group
     (other nulls form groups of their own).
+
+    The state is one small row per record (its newest version and group), and
+    a record's rows in one micro-batch are bounded by the files the source
+    admits per trigger, so even a record delivered very many times is one
+    bounded group per batch.
     """
     names = [n for n, _ in group_cols]
     req = [names.index(c) for c in required]
