@@ -8,7 +8,9 @@ that adaptive execution would only undo after it had been written.  Beyond
 the bound the join stays a plain shuffle join: adaptive query execution then
 decides from measured sizes (``spark.sql.adaptive.autoBroadcastJoinThreshold``)
 and splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``), so a
-table that outgrows the bound never fails the driver.
+table that outgrows the bound never fails the driver.  Tables of ranked lists
+(one array or up to ``k`` rows per context) are bounded by their entries,
+``BROADCAST_CELLS``, in the same way.
 
 ``dense_index`` numbers rows in a global order without moving the table into
 one partition.

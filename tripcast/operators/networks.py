@@ -46,7 +46,9 @@ WEIGHT_SCHEMA = T.StructType(
         T.StructField("values", T.ArrayType(T.DoubleType())),
     ]
 )
-MAX_WEIGHT_VALUES = 200_000_000
+# Largest model broadcast to the executors: 64 million values, 512 MB in double precision
+# (a 40,000-city output layer and item table of width 800 are about 64 million together).
+MAX_WEIGHT_VALUES = 64_000_000
 RECURRENT_CATEGORICAL = [
     "mn_", "dy1_", "dy2_", "length_", "device_class_", "affiliate_id_", "booker_country_", "hotel_lag1",
     "city_first", "gap_", "isweekend_", "season_",
