@@ -64,15 +64,17 @@ def encode_columns(
     shift: dict[str, int] | None = None,
     missing: int = -1,
     dictionary_of: dict[str, str] | None = None,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Add a code column per input column (``+ shift``); null and unknown values get ``missing``.
 
     ``dictionary_of`` maps an input column to the dictionary column it is coded
-    with, for derived columns such as a lagged country.
+    with, for derived columns such as a lagged country.  ``sizes`` are the
+    entries per dictionary column when the caller has counted them already.
     """
     shift = shift or {}
     dictionary_of = dictionary_of or {}
-    sizes = dictionary_sizes(dictionary)
+    sizes = dictionary_sizes(dictionary) if sizes is None else sizes
     out = df
     for col, code_name in columns.items():
         source = dictionary_of.get(col, col)
