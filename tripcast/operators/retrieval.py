@@ -8,7 +8,8 @@ Scoring every city for every row is a rows-by-vocabulary product.  While the
 item table is within ``MAX_ITEMS`` cities per fold it is broadcast to the
 executors, and each task multiplies blocks of its rows with NumPy and keeps
 only the best ``k`` cities per row; only the context vectors travel with the
-rows, through a join on the context city.
+rows, through a join on the context city that broadcasts the context table
+(one vector per city, within the same bound) so a popular city is no hot key.
 
 Beyond that bound nothing goes through the driver: rows are hashed into
 buckets of about ``ROW_BLOCK`` rows and cities into blocks of about
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 
 from tripcast.functions.columns import array_dot
 from tripcast.functions.ranking import top_k_kernel
+from tripcast.functions.sizing import broadcast_if_small
 from tripcast.operators.lists import LIST_KEY, to_long, with_list_uid
 from tripcast.sources.workspace import materialize
 
@@ -135,6 +137,9 @@ def score_by_dot(
     contexts = model_part(vectors, run, "context", fold).select(
         F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{fold}")
     )
+    # One vector per city: broadcast within the item bound, so a popular context
+    # city does not gather its rows in one shuffle partition.
+    contexts = broadcast_if_small(contexts, max_items)
     with_ctx = rows.join(contexts, "ctx_city", "inner").select("utrip_id", f"ctx{fold}")
     items = model_part(vectors, run, "item", fold)
     if items.count() > max_items:
@@ -179,7 +184,7 @@ def average_folds(
         ctx_f = contexts.filter(F.col("fold") == f).select(
             F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{f}")
         )
-        keyed = keyed.join(ctx_f, "ctx_city", "inner" if mode == "logits" else "left")
+        keyed = keyed.join(broadcast_if_small(ctx_f, max_items), "ctx_city", "inner" if mode == "logits" else "left")
     keyed = keyed.select("utrip_id", *[f"ctx{f}" for f in folds])
     items = model_part(vectors, run, "item").filter(F.col("fold").isin(folds))
     if items.count() > max_items * len(folds):
@@ -372,11 +377,16 @@ def _grid_rank(
     )
 
 
-def rerank(lists: DataFrame, prev_city: DataFrame, vectors: DataFrame, run: str, floor: float = RERANK_FLOOR) -> DataFrame:
+def rerank(
+    lists: DataFrame, prev_city: DataFrame, vectors: DataFrame, run: str, floor: float = RERANK_FLOOR, max_items: int = MAX_ITEMS
+) -> DataFrame:
     """Softmax of ``context . item`` over each list's cities that have a vector, plus ``floor``.
 
     ``prev_city`` holds ``(utrip_id, ctx_city)``.  A list without fold is
     scored with fold 0's vectors; a list whose context has no vector drops out.
+    The context and item tables (one vector per fold and city) are broadcast
+    within ``max_items`` rows each, so a city listed by many lists costs no
+    skewed shuffle; past the bound they are shuffle joins.
     """
     long = to_long(with_list_uid(lists), carry=["list_uid"]).withColumn(
         "_fold", F.coalesce(F.col("fold"), F.lit(0))
@@ -387,6 +397,8 @@ def rerank(lists: DataFrame, prev_city: DataFrame, vectors: DataFrame, run: str,
     items = model_part(vectors, run, "item").select(
         F.col("fold").alias("_fold"), "city_id", F.col("vector").alias("_item")
     )
+    contexts = broadcast_if_small(contexts, max_items)
+    items = broadcast_if_small(items, max_items)
     with_ctx = long.join(prev_city, "utrip_id", "inner").join(contexts, ["_fold", "ctx_city"], "inner")
     scored = with_ctx.join(items, ["_fold", "city_id"], "inner").withColumn("_z", array_dot("_ctx", "_item"))
     w = Window.partitionBy(*LIST_KEY, "list_uid")
