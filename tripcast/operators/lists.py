@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.functions.sizing import broadcast_if_small
 from tripcast.sources.tables import LIST_KEY
 
 FAMILIES = ("recurrent", "mlp", "transformer")
@@ -88,9 +89,11 @@ def restrict_to(long: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep listed cities found in ``vocabulary`` (a ``city_id`` table); renumber ranks per list.
 
     Lists that share a key but differ in content are told apart by a hash of
-    their content, taken before exploding.
+    their content, taken before exploding.  The vocabulary grows with the
+    cities, not the lists, and is broadcast after a count, so a city that many
+    lists name is no hot key.
     """
-    kept = long.join(vocabulary.select("city_id").distinct(), "city_id", "left_semi")
+    kept = long.join(broadcast_if_small(vocabulary.select("city_id").distinct()), "city_id", "left_semi")
     w = Window.partitionBy(*LIST_KEY, "list_uid").orderBy("rank")
     return kept.withColumn("rank", F.row_number().over(w).cast("int")).drop("list_uid")
 
