@@ -89,8 +89,9 @@ def test_cross_validate_transitions_by_hand(spark, stay_frames, name):
     assert_same_rows(actual, expected)
 
 
-def test_context_sweep_by_hand(spark, stay_frames):
-    stays = stay_frames["sf0.001"]
+@pytest.mark.parametrize("name", FOLDERS)
+def test_context_sweep_by_hand(spark, stay_frames, name):
+    stays = stay_frames[name]
     rows = []
     for context in ("prev_city", "first_city", "booker_country"):
         for k in (4, 10):
@@ -98,7 +99,7 @@ def test_context_sweep_by_hand(spark, stay_frames):
                 trips, hits = _fold_hits(stays, context, k, f)
                 rows.append((context, k, f, trips, hits, hits / trips if trips else None))
     expected = pd.DataFrame(rows, columns=["context", "k", "fold", "trips", "hits", "accuracy"])
-    actual = transitions.context_sweep(spark, _folder("sf0.001")).toPandas()
+    actual = transitions.context_sweep(spark, _folder(name)).toPandas()
     assert_same_rows(actual, expected)
 
 
