@@ -110,7 +110,8 @@ def softmax_lists(lists: DataFrame, scale: float = 1.0) -> DataFrame:
     window and no exchange.  The list maximum is paired with every position
     through ``array_repeat`` rather than read inside the lambda, and the sum
     is taken below the explode, so each is computed once per list.  Null
-    scores stay null and count as zero in the sum.
+    scores stay null and count as zero in the sum; a list whose scores are all
+    null gets null probabilities rather than a division by zero.
     """
     pairs = _pairs()
     top = F.array_max(F.slice("scores", 1, F.size(pairs)))
@@ -133,7 +134,7 @@ def softmax_lists(lists: DataFrame, scale: float = 1.0) -> DataFrame:
         *LIST_KEY,
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("q.city_id").alias("city_id"),
-        (F.col("q.e") / F.col("_total")).alias("p"),
+        F.try_divide(F.col("q.e"), F.col("_total")).alias("p"),
     )
 
 
