@@ -11,13 +11,15 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tripcast.operators import lists as li
 from tripcast.operators import retrieval as rt
 from tripcast.plans.common import stay_table
 from tripcast.plans.embeddings import DEFAULT_RUN, FOLDS, _context_rows
 from tripcast.sources.tables import Tables
 
-from .conftest import data_root
+from .conftest import assert_same_rows, data_root
 
 
 def _lists(df, value):
@@ -64,3 +66,15 @@ def test_fold_average_grid_matches_broadcast(spark, folder, small_grid, mode):
     grid = _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode, max_items=0), "prob")
     assert direct
     _same(direct, grid)
+
+
+def test_rerank_without_broadcast_gives_the_same_scores(spark, folder):
+    t = Tables(spark, folder)
+    prev_city = stay_table(spark, folder).filter(F.col("icount") == 1).select(
+        "utrip_id", F.col("city_id").alias("ctx_city")
+    )
+    lists = li.distinct_lists(t.candidate_lists())
+    broadcast = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN).toPandas()
+    shuffled = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN, max_items=0).toPandas()
+    assert len(broadcast) > 0
+    assert_same_rows(shuffled, broadcast)
