@@ -15,7 +15,7 @@ from tripcast.llm.documents import store, whole_row, whole_text
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a model learnt from the folder's labels."""
-    model = toxicity.train(queries.labelled_documents(spark, docs, folder))
+    model = toxicity.train(docs, queries.training_labels(spark, folder))
     scored = docs.select(whole_row(docs).alias("row"), toxicity.toxicity(whole_text(docs["text"]), model)["score"].alias("score"))
     return scored.where("score < 0.5").select("row.*")
 

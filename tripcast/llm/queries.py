@@ -80,17 +80,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(text, toxic)`` of the labelled documents that may be learnt from."""
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, toxic)`` of the labelled documents that may be learnt from, one row each."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
-    labels = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg((F.avg("toxic") >= 0.5).alias("toxic"))
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+    return labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg((F.avg("toxic") >= 0.5).alias("toxic"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, and where it is toxic."""
     docs = documents(spark, folder)
-    model = toxicity.train(labelled_documents(spark, docs, folder))
+    model = toxicity.train(docs, training_labels(spark, folder))
     scored = docs.select("doc_id", toxicity.toxicity(whole_text(docs["text"]), model).alias("t"))
     return scored.select(
         "doc_id",

@@ -32,7 +32,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BETWEEN = r"[^\p{L}]+"
 BEGINNINGS = (3, 4, 5, 6)
 CLOSED = "$"
-# Training reads about this many labelled documents of each class, chosen by a hash of the text.
+# Training reads about this many labelled documents of each class, chosen by a hash of the id.
 SAMPLE = 15_000
 # A feature is kept when that many toxic documents have it, at least ``LIFT`` times the share of
 # clean ones, and at most ``FEATURES`` by their evidence.
@@ -231,17 +231,21 @@ def fit_curve(seen: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(state.tolist())
 
 
-def train(labelled: DataFrame) -> Model:
-    """A model from ``labelled(text, toxic)``, ``toxic`` being true or false.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, ``toxic`` being true or false.
 
-    Reads about ``SAMPLE`` documents per class. The driver receives the chosen
+    The sample is drawn from the labels, so that only a bounded list of ids
+    travels to the texts and no text is shuffled. The driver receives the chosen
     features, the windows around known words and three numbers a document, all
     bounded by the sample. Without toxic documents every score is low.
     """
-    sizes = {r["toxic"]: r["count"] for r in labelled.where("toxic is not null").groupBy("toxic").count().collect()}
-    part = F.pmod(F.xxhash64(whole_text(labelled["text"])), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.when(F.col("toxic"), SAMPLE / max(1, sizes.get(True, 0))).otherwise(SAMPLE / max(1, sizes.get(False, 0)))
-    sample = store(labelled.where("toxic is not null").where(part < share).select(whole_text(F.col("text")).alias("text"), "toxic"), "toxicity")
+    labels = labels.where("toxic is not null and doc_id is not null")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    drawn = {toxic: min(1.0, SAMPLE / max(1, sizes.get(toxic, 0))) for toxic in (True, False)}
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = labels.where(part < F.when(F.col("toxic"), drawn[True]).otherwise(drawn[False])).select("doc_id", "toxic")
+    known_docs = docs.select("doc_id", whole_text(docs["text"]).alias("text"))
+    sample = store(known_docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity")
     lifts = telling_features(sample)
     plain = Model(dict.fromkeys(lifts, 0.0))
 
@@ -278,7 +282,6 @@ def train(labelled: DataFrame) -> Model:
     seen = sample.mapInArrow(weigh, "joint double, most double, length double, toxic boolean").toPandas()
     # The sample holds more toxic documents than the corpus; the constant is set back to the corpus' shares.
     curve = fit_curve(seen[["joint", "most", "length"]].to_numpy(), seen["toxic"].to_numpy(float))
-    drawn = [min(1.0, SAMPLE / max(1, sizes.get(c, 0))) for c in (True, False)]
-    model.curve = (curve[0] - math.log(drawn[0] / drawn[1]), *curve[1:])
+    model.curve = (curve[0] - math.log(drawn[True] / drawn[False]), *curve[1:])
     model.seen.clear()
     return model
