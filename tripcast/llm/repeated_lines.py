@@ -83,7 +83,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
     text = bind(F.split(F.col("row.text"), "\n"), kept)
-    return rows.join(removed, "key", "left").select(
+    # The lists grow with the corpus: both sides are shuffled at any size, and a hot key can be split.
+    return rows.join(removed.hint("merge"), "key", "left").select(
         F.when(gone.isNull(), F.col("row")).otherwise(F.col("row").withField("text", text)).alias("row"),
         F.size(F.split(whole_text(F.col("row.text")), "\n")).alias("n_lines"),
         F.coalesce(gone, F.array().cast("array<int>")).alias("removed"),
