@@ -25,14 +25,16 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``links(a, b)``; the component is its smallest node.
+    """``(node, component)`` for the nodes of ``links(a, b)``; the component is its smallest node.
+
+    That smallest node itself is not returned, nor are nodes without a link to another.
 
     Alternates large-star and small-star steps until nothing changes. A step
     links a node's neighbours to its smallest one, so a component of any size
     becomes a star in a few rounds. The smallest neighbour is an aggregate that
     combines before the shuffle, and joins meet a node with very many links as
     a hot key that adaptive execution broadcasts or splits; no component is
-    gathered in one place. Nodes without a link to another node are not returned.
+    gathered in one place.
     """
     stars = store(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))

@@ -95,9 +95,12 @@ def upper_tail(z: Column) -> Column:
 
 def alphabet_use(values: Column, count: Column, size: Column) -> Column:
     """Chi-squared test that all parts of the alphabet are used alike (Wilson-Hilferty approximation)."""
-    seen = [F.size(F.filter(values, lambda v, k=k: F.floor(v * PARTS / size) == k)) for k in range(PARTS)]
+
+    def seen(part: int) -> Column:
+        return F.size(F.filter(values, lambda v: F.floor(v * PARTS / size) == part))
+
     expected = count / PARTS
-    squares = sum((s - expected) * (s - expected) for s in seen) / expected
+    squares = sum((s - expected) * (s - expected) for s in map(seen, range(PARTS))) / expected
     free = PARTS - 1
     return upper_tail((F.pow(squares / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
 
