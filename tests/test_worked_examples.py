@@ -209,6 +209,17 @@ def test_recurrent_codes_follow_worked_example(stays):
     assert spans == {"A": 9, "A_r": 9, "B": 2, "B_r": 0, "C": 5, "C_r": 5}
 
 
+def test_recurrent_codes_tell_nulls_from_values(stays):
+    known = F.col("utrip_id") == "A"
+    extra = {"booker_country": F.when(known, "b"), "device_class": F.when(known, "d"), "affiliate_id": F.when(known, 7).cast("long")}
+    rows = stays.withColumns(extra)
+    trips = tr.reversed_trips(rows, list(extra))
+    feats = fe.recurrent_feature_table(trips, en.fit_dictionaries(rows), en.city_counts(trips), threshold=2)
+    for code in ("booker_country_", "device_class_", "affiliate_id_"):
+        codes = _by_trip(feats, code)
+        assert set(codes["A"]) == {1} and set(codes["B"]) == {0}
+
+
 def test_bagged_probabilities_stay_below_one(spark):
     # Made-up stays: 40 four-stay trips over 6 cities, the last 8 trips are test trips with a hidden stay.
     rows = []
