@@ -8,12 +8,15 @@ version after its newer one, record 4 has no city.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows, data_root
+from tripcast.plans import streams
 from tripcast.streaming import bookings as sb
 
 
@@ -92,3 +95,11 @@ def test_daily_counts_restart_without_double_counting(spark):
     got = {(r["checkin"].isoformat(), r["hotel_country"]): r["stays"] for r in rows}
     assert got == {("2016-05-01", "alpha"): 3, ("2016-05-02", "alpha"): 1}
     assert sb.read_counts(spark, f"{out}/deltas", sb.DAY_COUNTRY_GROUP).agg(F.sum("stays")).first()[0] == 4
+
+
+def test_bookings_in_one_file_or_many_part_files(spark, tmp_path):
+    one = os.path.join(data_root(), "sf0.001")
+    loads = spark.read.parquet(os.path.join(one, "bookings.parquet"))
+    loads.repartition(3).write.parquet(str(tmp_path / "bookings.parquet"))
+    for job in (streams.stream_stay_upsert, streams.stream_city_counts):
+        assert_same_rows(job(spark, str(tmp_path)).toPandas(), job(spark, one).toPandas())
