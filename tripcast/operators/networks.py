@@ -156,7 +156,7 @@ def _kernels():
             states.append(h)
         return np.stack(states, axis=1)
 
-    def recurrent_forward(pdf, w, cell, k, rerank):
+    def recurrent_forward(pdf, w, cell, k, rerank, never=()):
         seq = w["city_emb"][np.stack([pdf[c].to_numpy() for c in RECURRENT_LAGS], axis=1)]
         if cell == "gru":
             state = gru(seq, w, "gru")
@@ -173,7 +173,8 @@ def _kernels():
         x1 = np.maximum(batch_norm(x @ w["d1_W"] + w["d1_b"], w, "bn1", 1e-3), 0.0)
         x2 = np.maximum(batch_norm(x1 @ w["d2_W"] + w["d2_b"], w, "bn2", 1e-3), 0.0)
         p0 = softmax(x2 @ w["out_W"] + w["out_b"])
-        kk = min(k, p0.shape[1])
+        p0[:, list(never)] = -1.0
+        kk = min(k, p0.shape[1] - len(never))
         top = best_columns(p0, kk)
         score = np.take_along_axis(p0, top, axis=1)
         if rerank:
@@ -192,7 +193,7 @@ def _kernels():
     def prelu(x, alpha):
         return np.where(x > 0, x, alpha * x)
 
-    def dense_forward(pdf, w, k):
+    def dense_forward(pdf, w, k, never=()):
         ctx = sum(w[f"emb_{c}"][pdf[c].to_numpy()] for c in DENSE_CATEGORICAL)
         for c in DENSE_NUMERIC:
             v = pdf[c].to_numpy(dtype=np.float64)[:, None]
@@ -204,7 +205,8 @@ def _kernels():
         h2 = prelu(batch_norm(h1 @ w["b2_W"] + w["b2_b"], w, "b2_bn", 1e-5), w["b2_alpha"][0]) + h1
         h3 = prelu(batch_norm(h2 @ w["b3_W"] + w["b3_b"], w, "b3_bn", 1e-5), w["b3_alpha"][0])
         logits = h3 @ w["city_emb"].T + w["city_bias"]
-        kk = min(k, logits.shape[1])
+        logits[:, list(never)] = -np.inf
+        kk = min(k, logits.shape[1] - len(never))
         top = best_columns(logits, kk)
         return top, np.take_along_axis(logits, top, axis=1)
 
@@ -238,24 +240,31 @@ def _run(rows: DataFrame, weights: dict, forward, block: int) -> DataFrame:
 
 
 def score_recurrent(
-    features: DataFrame, weights: DataFrame, model: str, cell: str = "gru", k: int = 50, rerank: bool = True, block: int = 1024
+    features: DataFrame, weights: DataFrame, model: str, cell: str = "gru", k: int = 50, rerank: bool = True, block: int = 1024,
+    never: tuple[int, ...] = (),
 ) -> DataFrame:
-    """Top ``k`` city codes per feature row (``key`` plus the coded inputs) and their mixed scores."""
+    """Top ``k`` city codes per feature row (``key`` plus the coded inputs) and their mixed scores.
+
+    Codes in ``never`` are not recommended: padding, and the placeholder of a hidden city.
+    """
     if cell not in ("gru", "lstm", "gru_lstm", "gru+lstm"):
         raise ValueError("cell must be gru, lstm, gru_lstm or gru+lstm")
     w = load_weights(weights, model)
     recurrent_forward, _, _ = _kernels()
     rows = features.select("key", *RECURRENT_LAGS, *RECURRENT_CATEGORICAL, *RECURRENT_NUMERIC)
-    return _run(rows, w, lambda pdf, ww: recurrent_forward(pdf, ww, cell, k, rerank), block)
+    return _run(rows, w, lambda pdf, ww: recurrent_forward(pdf, ww, cell, k, rerank, never), block)
 
 
-def score_dense(features: DataFrame, weights: DataFrame, model: str, k: int = 50, block: int = 1024) -> DataFrame:
+def score_dense(
+    features: DataFrame, weights: DataFrame, model: str, k: int = 50, block: int = 1024, never: tuple[int, ...] = ()
+) -> DataFrame:
     """Top ``k`` city codes per feature row of the feed-forward ranker and their logits.
 
     ``features`` carries ``key``, the coded inputs, the numeric inputs and
     ``lag_city_codes`` / ``lag_country_codes`` arrays of five codes each.
+    Codes in ``never`` are not recommended.
     """
     w = load_weights(weights, model)
     _, dense_forward, _ = _kernels()
     rows = features.select("key", *DENSE_CATEGORICAL, *DENSE_NUMERIC, "lag_city_codes", "lag_country_codes")
-    return _run(rows, w, lambda pdf, ww: dense_forward(pdf, ww, k), block)
+    return _run(rows, w, lambda pdf, ww: dense_forward(pdf, ww, k, never), block)
