@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["bookings", "bookings_test", "candidate_lists", "run_logs", "word_vectors", "city_vectors"]
+TABLES = ["bookings", "bookings_test", "candidate_lists", "run_logs", "word_vectors", "city_vectors", "batch_losses"]
 
 
 def data_root() -> str:

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import assert_same_rows, data_root
-from tripcast.plans import lists, preparation, reports, transitions
+from tripcast.plans import lists, preparation, transitions
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -142,21 +142,6 @@ def test_stored_predictions_read_back_whole(spark, name):
     assert stored.loc[stored["split"] != "valid", "target"].isna().all()
 
 
-@pytest.mark.parametrize("name", FOLDERS)
-def test_smoothed_batch_loss_by_hand(spark, name):
-    metrics = reports.parse_run_logs(spark, _folder(name)).toPandas()
-    rows = []
-    for _, group in metrics.groupby(["path", "run", "fold"], dropna=False):
-        group = group.sort_values("epoch")
-        losses = list(group["loss"])
-        for i, r in enumerate(group.itertuples(index=False)):
-            window = [x for x in losses[max(0, i - 99) : i + 1] if x is not None and x == x]
-            rows.append((r.path, r.run, r.fold, r.epoch, r.loss, sum(window) / len(window) if window else None))
-    expected = pd.DataFrame(rows, columns=["path", "run", "fold", "epoch", "loss", "smoothed_loss"])
-    actual = reports.smoothed_batch_loss(spark, _folder(name)).toPandas()
-    assert_same_rows(actual, expected)
-
-
 def _dense_rows_by_hand(stays: pd.DataFrame, threshold: int = 9, lags: int = 5) -> pd.DataFrame:
     """Feed-forward inputs of every directed stay, one trip direction at a time."""
     import math
@@ -233,72 +218,3 @@ def test_dense_feature_table_by_hand(spark, stay_frames, name):
     actual = actual[list(expected.columns)]
     actual["lapse"] = actual["lapse"].astype(float)
     assert_same_rows(actual, expected)
-
-
-def _bagged_by_hand(stays: pd.DataFrame, k: int = 50, n_folds: int = 5) -> pd.DataFrame:
-    """Seven counted-transition versions x five fold models, averaged per trip, top ``k``."""
-    trips = defaultdict(dict)
-    for r in stays.itertuples(index=False):
-        trips[r.utrip_id][r.dcount] = r
-
-    def text(city):
-        return None if city is None else str(int(city))
-
-    def pair(a, b):
-        return None if a is None or b is None else f"{a}|{b}"
-
-    contexts = []
-    for trip, rows in trips.items():
-        hidden = [d for d, r in rows.items() if r.submission == 1]
-        first = text(rows[min(rows)].city_id)
-        for d, r in rows.items():
-            prev = rows.get(d - 1)
-            prev2 = rows.get(d - 2)
-            prev_city = None if prev is None else text(prev.city_id)
-            booker = _none_if_nan(r.booker_country)
-            ctx = {
-                "prev_city": prev_city,
-                "first_city": first,
-                "booker_country": booker,
-                "prev_country": None if prev is None else _none_if_nan(prev.hotel_country),
-                "prev2_city": None if prev2 is None else text(prev2.city_id),
-                "prev_city_booker": pair(prev_city, booker),
-                "first_prev_city": pair(first, prev_city),
-            }
-            contexts.append((r, ctx, bool(hidden) and d == min(hidden)))
-    versions = list(contexts[0][1])
-    models = {}
-    for v in versions:
-        for f in range(n_folds):
-            counts = defaultdict(Counter)
-            for r, ctx, _ in contexts:
-                if r.fold != f and r.dcount > 0 and r.istest == 0:
-                    counts[ctx[v]][int(r.city_id)] += 1
-            models[(v, f)] = {
-                c: [(city, n / sum(cities.values())) for city, n in sorted(cities.items(), key=lambda x: (-x[1], x[0]))[:k]]
-                for c, cities in counts.items()
-            }
-    rows = []
-    for r, ctx, scored_hidden in contexts:
-        if r.istest == 0 and r.icount == 0 and r.n >= 4:
-            split, folds = "valid", [r.fold]
-        elif scored_hidden:
-            split, folds = "test", list(range(n_folds))
-        else:
-            continue
-        total = Counter()
-        for v in versions:
-            for f in folds:
-                for city, p in models[(v, f)].get(ctx[v], []):
-                    total[city] += p
-        divisor = len(versions) * len(folds)
-        ranked = sorted(((round(p / divisor, 12), city, p / divisor) for city, p in total.items()), key=lambda x: (-x[0], x[1]))
-        rows += [(r.utrip_id, split, i + 1, city, p) for i, (_, city, p) in enumerate(ranked[:k])]
-    return pd.DataFrame(rows, columns=["utrip_id", "split", "rank", "city_id", "prob"])
-
-
-@pytest.mark.parametrize("name", FOLDERS)
-def test_bag_recurrent_versions_by_hand(spark, stay_frames, name):
-    expected = _bagged_by_hand(stay_frames[name])
-    actual = transitions.bag_recurrent_versions(spark, _folder(name)).toPandas()
-    assert_same_rows(actual, expected)

@@ -218,27 +218,3 @@ def test_recurrent_codes_tell_nulls_from_values(stays):
     for code in ("booker_country_", "device_class_", "affiliate_id_"):
         codes = _by_trip(feats, code)
         assert set(codes["A"]) == {1} and set(codes["B"]) == {0}
-
-
-def test_bagged_probabilities_stay_below_one(spark):
-    # Made-up stays: 40 four-stay trips over 6 cities, the last 8 trips are test trips with a hidden stay.
-    rows = []
-    for t in range(40):
-        test = t >= 32
-        for d in range(4):
-            city = 0 if (test and d == 3) else 1 + (t * 3 + d * 5) % 6
-            rows.append((t * 10 + d, f"u{t}_1", t, dt.date(2016, 5, 1 + d), dt.date(2016, 5, 2 + d), city, "c",
-                         "b" if t % 2 else None, 4, d, 3 - d, int(test), int(test and d == 3), t % 5))
-    schema = (
-        "row_id long, utrip_id string, user_id long, checkin date, checkout date, city_id long, hotel_country string, "
-        "booker_country string, n int, dcount int, icount int, istest int, submission int, fold int"
-    )
-    stays = spark.createDataFrame(rows, schema)
-    from tripcast.operators import ensemble as eb
-    from tripcast.operators import transitions as tn
-
-    bagged = eb.bag_versions(tn.version_scores(stays, tn.BAG_CONTEXTS, 50), len(tn.BAG_CONTEXTS), 5, 50)
-    sums = {(r["utrip_id"], r["split"]): r["s"] for r in bagged.groupBy("utrip_id", "split").agg(F.sum("prob").alias("s")).collect()}
-    assert {s for (_, s) in sums} == {"valid", "test"}
-    assert all(0 < v <= 1 + 1e-9 for v in sums.values())
-    assert len([k for k in sums if k[1] == "test"]) == 8

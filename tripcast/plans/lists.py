@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import encoding as en
+from tripcast.operators import ensemble as eb
 from tripcast.operators import lists as li
 from tripcast.operators import metrics as me
 from tripcast.operators.transitions import to_wide
@@ -112,6 +113,11 @@ def hit_rate_by_trip_length(spark: SparkSession, folder: str) -> DataFrame:
     return me.hit_rate_by_trip_length(blended, stay_table(spark, folder))
 
 
+def tune_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-4 accuracy of the blend for every triple of family weights in steps of two percent."""
+    return eb.tune_blend_weights(_lists(spark, folder), stay_table(spark, folder))
+
+
 def store_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the long lists partitioned by run and split, read them back with their targets."""
     long = li.to_long(_lists(spark, folder))
@@ -272,3 +278,29 @@ scored AS (
 SELECT CAST(n AS INTEGER) AS n, count(*) AS trips, count(*) FILTER (WHERE hit) AS hits, hits / count(*) AS accuracy
 FROM scored GROUP BY ROLLUP (n)
 """
+
+TUNE_BLEND_WEIGHTS_SQL = _BLEND_WITH_TRUTH + """
+, valid AS (SELECT utrip_id, family, count(*) AS n FROM lists WHERE split = 'valid' GROUP BY ALL),
+trips AS (
+  SELECT utrip_id, truth FROM valid JOIN truth USING (utrip_id) GROUP BY ALL HAVING count(DISTINCT family) = 3
+), means AS (
+  SELECT utrip_id, family, city_id, sum(score / valid.n) AS s
+  FROM long JOIN valid USING (utrip_id, family) WHERE split = 'valid' AND first_pos GROUP BY utrip_id, family, city_id
+), cities AS (
+  SELECT utrip_id, city_id, coalesce(sum(s) FILTER (WHERE family = 'recurrent'), 0) AS r,
+         coalesce(sum(s) FILTER (WHERE family = 'transformer'), 0) AS t, coalesce(sum(s) FILTER (WHERE family = 'mlp'), 0) AS m
+  FROM means JOIN trips USING (utrip_id) GROUP BY utrip_id, city_id
+), grid AS (
+  SELECT 2 * a AS rp, 2 * b AS tp, 100 - 2 * a - 2 * b AS mp FROM range(51) x(a), range(51) y(b) WHERE a + b <= 50
+), best AS (
+  SELECT rp, tp, utrip_id, city_id FROM cities, grid
+  QUALIFY row_number() OVER (PARTITION BY rp, tp, utrip_id
+                             ORDER BY round((rp * r + tp * t + mp * m) / 100, 12) DESC, city_id) <= 4
+), found AS (
+  SELECT rp, tp, count(*) AS hits FROM best JOIN trips USING (utrip_id) WHERE city_id = truth GROUP BY rp, tp
+)
+SELECT rp AS recurrent_pct, tp AS transformer_pct, mp AS mlp_pct, (SELECT count(*) FROM trips) AS trips,
+       coalesce(f.hits, 0) AS hits, coalesce(f.hits, 0) / nullif((SELECT count(*) FROM trips), 0) AS accuracy,
+       row_number() OVER (ORDER BY coalesce(f.hits, 0) DESC, rp, tp) AS place
+FROM grid LEFT JOIN found f USING (rp, tp)
+"""

@@ -32,6 +32,12 @@ def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smoothed_batch_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """Running mean of the last hundred logged losses per run and fold, in epoch order."""
-    smoothed = tl.smooth_losses(_metrics(spark, folder), ["path", "run", "fold"], "epoch", "loss", 100)
-    return smoothed.select("path", "run", "fold", "epoch", "loss", "smoothed_loss")
+    """Running mean of the last hundred mini-batch losses within each epoch; a step logged twice counts once."""
+    losses = Tables(spark, folder).batch_losses().dropDuplicates(["run", "fold", "epoch", "step"])
+    return tl.smooth_losses(losses, ["run", "fold", "epoch"], "step", "loss", 100)
+
+
+SMOOTHED_BATCH_LOSS_SQL = """
+SELECT *, avg(loss) OVER (PARTITION BY run, fold, epoch ORDER BY step ROWS 99 PRECEDING) AS smoothed_loss
+FROM (SELECT DISTINCT run, fold, epoch, step, loss FROM batch_losses)
+"""

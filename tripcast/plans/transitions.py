@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.operators import ensemble as eb
 from tripcast.operators import transitions as tn
 from tripcast.plans.common import stay_table, with_stays
 from tripcast.sources.files import write_submission
@@ -41,16 +40,6 @@ def context_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(result.schema).parquet(f"{out}/metrics")
 
 
-def bag_recurrent_versions(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    """Mean probability over seven ranker versions times five fold models, top ``k`` per trip.
-
-    Each version is the counted-transition ranker over a different history
-    feature; validation rows use their own fold's models, test rows all of them.
-    """
-    scores = tn.version_scores(stay_table(spark, folder, shared=True), tn.BAG_CONTEXTS, k)
-    return eb.bag_versions(scores, len(tn.BAG_CONTEXTS), 5, k)
-
-
 def transition_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Submission file of the four likeliest next cities of every hidden stay."""
     wide = tn.transition_submission(stay_table(spark, folder, shared=True), 4)

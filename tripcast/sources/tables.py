@@ -58,6 +58,18 @@ CITY_VECTOR_SCHEMA = T.StructType(
     ]
 )
 
+BATCH_LOSS_SCHEMA = "run string, fold int, epoch int, step bigint, loss double"
+# Exported networks: weights per city, per value of the other categorical inputs, and per unit of a layer.
+NETWORK_CITY_SCHEMA = (
+    "model string, version int, fold int, city_id bigint, bias double, vector array<float>, output array<float>"
+)
+NETWORK_FEATURE_SCHEMA = (
+    "model string, version int, fold int, position int, feature string, value string, vector array<float>"
+)
+NETWORK_LAYER_SCHEMA = (
+    "model string, version int, fold int, layer string, unit int, bias double, slope double, weights array<float>"
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -107,3 +119,15 @@ class Tables:
 
     def city_vectors(self) -> DataFrame:
         return read_city_vectors(self.spark, table_path(self.folder, "city_vectors"))
+
+    def batch_losses(self) -> DataFrame:
+        return self.spark.read.schema(BATCH_LOSS_SCHEMA).parquet(table_path(self.folder, "batch_losses"))
+
+    def network_cities(self) -> DataFrame:
+        return self.spark.read.schema(NETWORK_CITY_SCHEMA).parquet(table_path(self.folder, "network_cities"))
+
+    def network_features(self) -> DataFrame:
+        return self.spark.read.schema(NETWORK_FEATURE_SCHEMA).parquet(table_path(self.folder, "network_features"))
+
+    def network_layers(self) -> DataFrame:
+        return self.spark.read.schema(NETWORK_LAYER_SCHEMA).parquet(table_path(self.folder, "network_layers"))
