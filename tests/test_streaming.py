@@ -103,3 +103,15 @@ def test_bookings_in_one_file_or_many_part_files(spark, tmp_path):
     loads.repartition(3).write.parquet(str(tmp_path / "bookings.parquet"))
     for job in (streams.stream_stay_upsert, streams.stream_city_counts):
         assert_same_rows(job(spark, str(tmp_path)).toPandas(), job(spark, one).toPandas())
+
+
+def test_versions_loaded_at_the_same_instant_count_alike_in_any_batches(spark):
+    tied = [_row(1, 200, "2016-05-02 10:00:00"), _row(1, None, "2016-05-02 10:00:00"), _row(1, 100, "2016-05-02 10:00:00")]
+    for parts in ([tied], [tied[:1], tied[1:]], [tied[1:], tied[:1]], [[r] for r in tied], [[r] for r in reversed(tied)]):
+        src, out = _tmp(), _tmp()
+        # Each load is read to its end before the next one lands, as after a restart.
+        for i, part in enumerate(parts):
+            _land(src, [part], first=i)
+            sb.city_count_stream(sb.booking_stream(spark, src), f"{out}/deltas", f"{out}/ck")
+        counts = {r["city_id"]: r["stays"] for r in sb.read_counts(spark, f"{out}/deltas", sb.CITY_GROUP).collect()}
+        assert counts == {200: 1}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.sources.workspace import new_output_dir
+from tripcast.sources.workspace import new_output_dir, write_and_reload
 from tripcast.streaming import bookings as sb
 
 # As a pattern the table's path stands for one file as well as for a folder of part files.
@@ -20,21 +20,21 @@ def stream_stay_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Booking loads merged by record id; corrections replace older versions."""
     out = new_output_dir(spark, "stream_stay_upsert")
     sb.upsert_stream(sb.booking_stream(spark, f"{folder}/{BOOKINGS_TABLE}"), f"{out}/target", f"{out}/checkpoint")
-    return sb.read_upserted(spark, f"{out}/target")
+    return sb.compact_upserted(spark, f"{out}/target", f"{out}/merged")
 
 
 def stream_city_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per city over the current version of each record."""
     out = new_output_dir(spark, "stream_city_counts")
     sb.city_count_stream(sb.booking_stream(spark, f"{folder}/{BOOKINGS_TABLE}"), f"{out}/deltas", f"{out}/checkpoint")
-    return sb.read_counts(spark, f"{out}/deltas", sb.CITY_GROUP)
+    return write_and_reload(sb.read_counts(spark, f"{out}/deltas", sb.CITY_GROUP), f"{out}/counts")
 
 
 def stream_daily_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per check-in day and hotel country over the current version of each record."""
     out = new_output_dir(spark, "stream_daily_bookings")
     sb.daily_booking_stream(sb.booking_stream(spark, f"{folder}/{BOOKINGS_TABLE}"), f"{out}/deltas", f"{out}/checkpoint")
-    return sb.read_counts(spark, f"{out}/deltas", sb.DAY_COUNTRY_GROUP)
+    return write_and_reload(sb.read_counts(spark, f"{out}/deltas", sb.DAY_COUNTRY_GROUP), f"{out}/counts")
 
 
 STREAM_STAY_UPSERT_SQL = """

@@ -12,27 +12,27 @@ batch exactly once.
   version per record over all batches.  A late row (an older ``loaded_at``)
   never wins; an exact repeat changes nothing.  The result does not depend on
   batch boundaries.
-* ``version_delta_stream`` keeps, in Spark's state store, the newest version
-  of each record (only its version and group), and emits ``-1`` for the group
-  a record leaves and ``+1`` for the group it joins when a newer version
-  arrives.  Summing the deltas per group gives counts of current versions -
-  a correction that moves a record decrements the old group.
+* ``count_stream`` keeps those versions too. Each batch compares the records it
+  saw with what earlier batches say of them, and stores by how much the count of
+  each group changes: a correction that moves a record takes it from its old
+  group. Summing the changes gives the counts of current versions.
+
+Versions loaded at the same instant are ordered by their other columns, nulls
+first, in every comparison, so it doesn't matter which batch brought them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tripcast.functions.columns import normalize_label
 from tripcast.operators.stays import current_versions
 from tripcast.sources.tables import BOOKING_COLUMNS, BOOKING_SCHEMA
 
 
-def booking_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def booking_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
     """Booking loads arriving as Parquet files in ``folder`` whose names match ``pattern``."""
     return (
         spark.readStream.schema(BOOKING_SCHEMA)
@@ -50,14 +50,14 @@ def _run(stream: DataFrame, sink, checkpoint: str, query_name: str | None = None
     writer.start().awaitTermination()
 
 
-def upsert_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Merge the stream into ``target`` keyed by ``row_id``, newest ``loaded_at`` winning."""
+def _store_versions(batch: DataFrame, batch_id: int, target: str) -> None:
+    newest = current_versions(batch.select(*BOOKING_COLUMNS))
+    newest.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = current_versions(batch.select(*BOOKING_COLUMNS))
-        newest.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    _run(stream, merge_batch, checkpoint)
+def upsert_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge the stream into ``target`` keyed by ``row_id``, newest ``loaded_at`` winning."""
+    _run(stream, lambda batch, batch_id: _store_versions(batch, batch_id, target), checkpoint)
 
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
@@ -72,62 +72,31 @@ def compact_upserted(spark: SparkSession, target: str, snapshot: str) -> DataFra
     return spark.read.schema(BOOKING_SCHEMA).parquet(snapshot)
 
 
-def version_delta_stream(
-    stream: DataFrame, group_cols: list[tuple[str, T.DataType]], required: list[str], deltas: str, checkpoint: str
-) -> None:
+def count_stream(stream: DataFrame, group_cols: list[tuple[str, T.DataType]], required: str, deltas: str, checkpoint: str) -> None:
     """Write ``(group..., delta)`` rows that keep per-group counts of current record versions.
 
-    ``stream`` must carry ``row_id``, ``loaded_at`` and the group columns; a
-    record with a null in one of the ``required`` columns counts in no group
-    (other nulls form groups of their own).
-
-    The state is one small row per record (its newest version and group), and
-    a record's rows in one micro-batch are bounded by the files the source
-    admits per trigger, so even a record delivered very many times is one
-    bounded group per batch.
+    Records whose current version has no value in ``required`` count in no
+    group; other nulls form groups of their own. The versions are kept beside
+    ``deltas``. Newest versions and counts are aggregates that combine before
+    the shuffle, so neither a record sent very often nor a hot group gathers.
     """
-    names = [n for n, _ in group_cols]
-    req = [names.index(c) for c in required]
-    # Versions loaded at the same instant are ordered by their other columns,
-    # nulls first, the same order the batch cleaner uses to pick a row.
-    ties = [c for c in BOOKING_COLUMNS if c not in ("row_id", "loaded_at")]
-    tie_names = [f"_t_{c}" for c in ties]
-    keyed = stream.select(
-        "row_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("version"),
-        *names,
-        *[F.col(c).alias(t) for c, t in zip(ties, tie_names)],
-    )
-    group_fields = [T.StructField(n, t) for n, t in group_cols]
-    state_schema = T.StructType([T.StructField("version", T.LongType()), *group_fields])
-    out_schema = T.StructType([*group_fields, T.StructField("delta", T.LongType())])
-
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.sort_values(["version", *tie_names], na_position="first", kind="stable").iloc[-1]
-        out = []
-        if state.exists:
-            old = state.get
-            if old[0] >= newest["version"]:
-                return
-            old_group = list(old[1:])
-            if all(old_group[i] is not None and not pd.isna(old_group[i]) for i in req):
-                out.append([*old_group, -1])
-        new_group = [None if pd.isna(newest[n]) else newest[n] for n in names]
-        if all(new_group[i] is not None for i in req):
-            out.append([*new_group, 1])
-        state.update(tuple([int(newest["version"]), *new_group]))
-        if out:
-            yield pd.DataFrame(out, columns=[*names, "delta"])
-
-    changes = keyed.groupBy("row_id").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    names = [name for name, _ in group_cols]
+    versions = f"{deltas}-versions"
+    schema = T.StructType([*BOOKING_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
+        _store_versions(batch, batch_id, versions)
+        stored = batch.sparkSession.read.schema(schema).parquet(versions)
+        seen = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+        before = current_versions(earlier.join(seen.select("row_id"), "row_id", "left_semi"))
+        after = current_versions(seen.unionByName(before))
+        changes = after.withColumn("delta", F.lit(1)).unionByName(before.withColumn("delta", F.lit(-1)))
+        changes = changes.withColumn("hotel_country", normalize_label("hotel_country")).where(F.col(required).isNotNull())
+        sums = changes.groupBy(*names).agg(F.sum("delta").alias("delta")).where("delta <> 0")
+        sums.write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}")
 
-    _run(changes, write_batch, checkpoint)
+    _run(stream, write_batch, checkpoint)
 
 
 def read_counts(spark: SparkSession, deltas: str, group_cols: list[tuple[str, T.DataType]], name: str = "stays") -> DataFrame:
@@ -148,18 +117,14 @@ DAY_COUNTRY_GROUP = [("checkin", T.DateType()), ("hotel_country", T.StringType()
 
 def city_count_stream(stream: DataFrame, deltas: str, checkpoint: str) -> None:
     """Running stays per city of the current record versions."""
-    version_delta_stream(stream, CITY_GROUP, ["city_id"], deltas, checkpoint)
+    count_stream(stream, CITY_GROUP, "city_id", deltas, checkpoint)
 
 
 def daily_booking_stream(stream: DataFrame, deltas: str, checkpoint: str, watermark: str = "400 days") -> None:
     """Running stays per check-in day and hotel country of the current record versions.
 
-    The watermark on arrival time bounds how long Spark keeps streaming
-    metadata for late loads; it never drops a row, because the per-record state
-    has no timeout, so late rows are still counted.
+    The watermark on arrival time lets the query report how far the loads have
+    come; it never drops a row, so late rows are still counted.
     """
-    arrived = stream.withColumn("arrived", F.col("loaded_at").cast("timestamp"))
-    cleaned = arrived.withWatermark("arrived", watermark).withColumn(
-        "hotel_country", normalize_label("hotel_country")
-    )
-    version_delta_stream(cleaned, DAY_COUNTRY_GROUP, ["checkin"], deltas, checkpoint)
+    arrived = stream.withColumn("arrived", F.col("loaded_at").cast("timestamp")).withWatermark("arrived", watermark)
+    count_stream(arrived, DAY_COUNTRY_GROUP, "checkin", deltas, checkpoint)
