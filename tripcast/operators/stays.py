@@ -85,11 +85,35 @@ def index_trips(valid: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return out.select(*STAY_COLUMNS)
 
 
+def stays_of(current: DataFrame) -> DataFrame:
+    """The valid, cleaned and indexed stays of a table of current versions."""
+    return index_trips(clean_labels(current.filter(validation_reason().isNull())))
+
+
 def clean_stays(train: DataFrame, test: DataFrame) -> DataFrame:
     """Current, valid, cleaned and indexed stays of both loads."""
-    current = with_reason(current_versions(combine_loads(train, test)))
-    valid = current.filter(F.col("reason").isNull()).drop("reason")
-    return index_trips(clean_labels(valid))
+    return stays_of(current_versions(combine_loads(train, test)))
+
+
+def merge_load(records: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current versions after ``load`` arrived, and the trips whose stays it may change.
+
+    ``records`` holds current versions, invalid ones too: an older row that
+    arrives late must not bring back a record whose newest version is invalid.
+    Only records that the load names are compared; a record that moves to
+    another trip touches both.
+    """
+    named = load.select("row_id").distinct()
+    before = records.join(named, "row_id", "left_semi")
+    after = current_versions(before.unionByName(load))
+    trips = before.select("utrip_id").unionByName(after.select("utrip_id")).distinct()
+    return records.join(named, "row_id", "left_anti").unionByName(after), trips
+
+
+def refresh_stays(stays: DataFrame, records: DataFrame, trips: DataFrame) -> DataFrame:
+    """``stays`` with the given trips indexed anew from ``records``; all others as they are."""
+    renewed = stays_of(records.join(trips, "utrip_id", "left_semi"))
+    return stays.join(trips, "utrip_id", "left_anti").select(*STAY_COLUMNS).unionByName(renewed)
 
 
 def quarantined(current: DataFrame) -> DataFrame:

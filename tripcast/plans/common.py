@@ -10,13 +10,21 @@ from tripcast.sources.tables import Tables
 from tripcast.sources.workspace import materialize
 
 
+# Session setting that names a stored stay table; jobs then start from it instead of the raw loads.
+STORED_STAYS = "spark.tripcast.stays"
+
+
 def stay_table(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
     """The cleaned, indexed stays of both booking loads of ``folder``.
 
     With ``shared`` the table is computed once into the checkpoint folder, for
     jobs that read it in several branches (after column pruning the branches
-    differ, so Spark could not reuse one shuffle for both).
+    differ, so Spark could not reuse one shuffle for both). Where the session
+    names a stored stay table, that table is read instead.
     """
+    stored = spark.conf.get(STORED_STAYS, None)
+    if stored:
+        return spark.read.parquet(stored).select(*st.STAY_COLUMNS)
     t = Tables(spark, folder)
     stays = st.clean_stays(t.bookings(), t.bookings_test())
     return materialize(stays) if shared else stays

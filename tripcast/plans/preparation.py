@@ -34,6 +34,31 @@ def clean_stays(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_reload(stays, f"{out}/stays", partition_by=["fold"])
 
 
+def load_into_snapshot(stays: DataFrame, records: DataFrame, load: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Bring a stored stay table and its records up to date with a new load; both are written under ``out``.
+
+    ``load`` is a booking load with its ``istest`` flag. Only trips that a new
+    row touches are indexed again.
+    """
+    merged, trips = st.merge_load(records, load)
+    merged, trips = write_and_reload(merged, f"{out}/records"), materialize(trips)
+    return write_and_reload(st.refresh_stays(stays, merged, trips), f"{out}/stays", partition_by=["fold"]), merged
+
+
+def stays_from_snapshot(spark: SparkSession, folder: str, cutoff: str = "2017-01-01 00:00:00") -> DataFrame:
+    """The stay table, stored from the rows loaded before ``cutoff`` and brought up to date with the others.
+
+    Set ``spark.tripcast.stays`` to a stored table's path to let other jobs start from it.
+    """
+    t = Tables(spark, folder)
+    loads = st.combine_loads(t.bookings(), t.bookings_test())
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    out = new_output_dir(spark, "stays_from_snapshot")
+    records = write_and_reload(st.current_versions(loads.where(early)), f"{out}/first/records")
+    stays = write_and_reload(st.stays_of(records), f"{out}/first/stays", partition_by=["fold"])
+    return load_into_snapshot(stays, records, loads.where(~early), f"{out}/second")[0]
+
+
 def quarantine_bad_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Current records failing validation, with the first failing reason."""
     t = Tables(spark, folder)
@@ -116,6 +141,8 @@ def evaluation_rows(spark: SparkSession, folder: str, fold: int = 0, kind: str =
 
 
 CLEAN_STAYS_SQL = with_stays("SELECT * FROM clean")
+# However the loads are cut, the stored table ends as the one cleaned at once.
+STAYS_FROM_SNAPSHOT_SQL = CLEAN_STAYS_SQL
 
 QUARANTINE_BAD_STAYS_SQL = with_stays(
     """

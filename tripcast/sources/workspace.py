@@ -38,8 +38,7 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def materialize(df: DataFrame) -> DataFrame:
