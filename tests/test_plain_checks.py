@@ -152,16 +152,21 @@ def _dense_rows_by_hand(stays: pd.DataFrame, threshold: int = 9, lags: int = 5)
         if (r.istest == 0 or r.icount > 0) and r.city_id is not None and int(r.city_id) != 0
     )
 
-    def bucket(city):
-        if int(city) == 0:
-            return None
-        return int(city) if visible.get(int(city), 0) > threshold else -1
-
     def code_of(column):
         values = sorted({v for v in stays[column] if _none_if_nan(v) is not None})
-        return {v: i for i, v in enumerate(values)}
+        return {v: i for i, v in enumerate(values, start=1)}
 
+    cities, country = code_of("city_id"), code_of("hotel_country")
     booker, device = code_of("booker_country"), code_of("device_class")
+
+    def city_code(stay):
+        if stay is None or int(stay.city_id) == 0:
+            return 0
+        return cities[stay.city_id] if visible.get(int(stay.city_id), 0) > threshold else len(cities) + 1
+
+    def country_code(stay):
+        return 0 if stay is None else country.get(_none_if_nan(stay.hotel_country), 0)
+
     directions = []
     for r in stays.itertuples(index=False):
         directions.append((r.utrip_id, 0, r.dcount, r.icount, r))
@@ -180,30 +185,29 @@ def _dense_rows_by_hand(stays: pd.DataFrame, threshold: int = 9, lags: int = 5)
         last = stays_of[max(stays_of)][2]
         span = signed_log((last.checkout - first.checkin).days)
         for d, (rev, i, r) in stays_of.items():
-            earlier = [stays_of.get(d - k) for k in range(1, lags + 1)]
+            earlier = [stays_of.get(d - k, (None, None, None))[2] for k in range(1, lags + 1)]
             nights = (r.checkout - r.checkin).days
             prev = stays_of.get(d - 1)
             rows.append(
                 {
                     "trip_key": key, "dcount": d, "reverse": rev,
-                    "lag_cities_": tuple(None if e is None else bucket(e[2].city_id) for e in earlier),
-                    "lag_countries_": tuple(None if e is None else _none_if_nan(e[2].hotel_country) for e in earlier),
+                    "lag_cities_": tuple(map(city_code, earlier)),
+                    "lag_countries_": tuple(map(country_code, earlier)),
                     "mn": r.checkin.month - 1, "dy1": r.checkin.weekday(), "dy2": r.checkout.weekday(),
-                    "first_city": int(first.city_id), "first_country": _none_if_nan(first.hotel_country),
-                    "booker_country_": booker.get(_none_if_nan(r.booker_country), -1),
-                    "device_class_": device.get(_none_if_nan(r.device_class), -1),
+                    "first_city": city_code(first), "first_country": country_code(first),
+                    "booker_country_": booker.get(_none_if_nan(r.booker_country), 0),
+                    "device_class_": device.get(_none_if_nan(r.device_class), 0),
                     "season": (r.checkin.month - 1) // 3, "weekend": int(r.checkin.weekday() in (5, 6)),
-                    "_log_nights": math.log1p(nights), "_span": span, "_n": float(r.n),
+                    "length": math.log1p(nights), "_span": span, "_n": float(r.n),
                     "log_icount": math.log1p(i), "log_dcount": math.log1p(d),
                     "lapse": -1.0 if prev is None else float((r.checkin - prev[2].checkout).days),
-                    "city_id_": bucket(r.city_id),
+                    "city_id_": city_code(r),
                 }
             )
     out = pd.DataFrame(rows)
-    out["length"] = out["_log_nights"] - out["_log_nights"].mean()
     out["trip_length"] = out["_span"] - out["_span"].mean()
     out["N"] = (out["_n"] - out["_n"].mean()) / 3.0
-    return out.drop(columns=["_log_nights", "_span", "_n"])
+    return out.drop(columns=["_span", "_n"])
 
 
 @pytest.mark.parametrize("name", FOLDERS)

@@ -9,7 +9,7 @@ an exchange per feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import signed_log, weekday
@@ -91,9 +91,13 @@ def trip_span(trips: DataFrame) -> DataFrame:
         F.max_by("checkin", "dcount").alias("last_checkin"),
         F.max_by("checkout", "dcount").alias("last_checkout"),
     )
+    return per_trip.withColumn("length_total", total_days())
+
+
+def total_days() -> Column:
+    """Days of a trip direction from its first and last stay's dates; reversed trips are repaired."""
     forward = F.datediff("last_checkout", "first_checkin")
-    repaired = F.when(forward < 0, F.datediff("first_checkout", "last_checkin")).otherwise(forward)
-    return per_trip.withColumn("length_total", repaired.cast("int"))
+    return F.when(forward < 0, F.datediff("first_checkout", "last_checkin")).otherwise(forward).cast("int")
 
 
 def trip_bounds(trips: DataFrame) -> DataFrame:
