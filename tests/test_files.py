@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows, data_root
 from tripcast.operators import lists as li
+from tripcast.plans import lists as jobs
 from tripcast.sources import files as fl
 
 
@@ -47,3 +51,25 @@ def test_submission_file_has_header_and_no_index(spark):
     assert back.filter(F.col("city_id_4").isNull()).count() == 1
     header = spark.read.text(out).first()[0]
     assert header == "utrip_id,city_id_1,city_id_2,city_id_3,city_id_4"
+
+
+@pytest.mark.parametrize("layout", ["city_id", "rec"])
+def test_candidate_files_keep_any_text_and_score(spark, layout):
+    # Made-up names with characters that CSV files and folder names treat specially.
+    texts = ['a,"b"', "line\nbreak\r\n", " spaces ", "", "back\\slash\\", "50%/=x", "'#", '"', "ü\t"]
+    rows = [
+        (text, "mlp", texts[-1 - i], None if i % 2 else i, "test", [5, 7, 9][: i % 4], [0.1 + 0.2, 1e-300, float("inf")][: i % 4])
+        for i, text in enumerate(texts)
+    ]
+    lists = spark.createDataFrame(rows, _lists(spark).schema)
+    out = tempfile.mkdtemp(prefix="tripcast-files-") + "/wide"
+    fl.write_candidate_files(lists, out, layout)
+    back = fl.read_candidate_files(spark, out, layout)
+    expected = li.to_long(lists)
+    assert sorted(map(repr, back.select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_all_lists_survive_both_layouts(spark, name):
+    folder = os.path.join(data_root(), name)
+    assert_same_rows(jobs.wide_candidate_files(spark, folder).toPandas(), jobs.candidates_to_long(spark, folder).toPandas())

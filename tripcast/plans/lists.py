@@ -11,7 +11,14 @@ from tripcast.operators import lists as li
 from tripcast.operators import metrics as me
 from tripcast.operators.transitions import to_wide
 from tripcast.plans.common import stay_table, with_stays
-from tripcast.sources.files import LONG_LIST_SCHEMA, load_partitioned, store_partitioned, write_submission
+from tripcast.sources.files import (
+    LONG_LIST_SCHEMA,
+    load_partitioned,
+    read_candidate_files,
+    store_partitioned,
+    write_candidate_files,
+    write_submission,
+)
 from tripcast.sources.tables import Tables
 from tripcast.sources.workspace import materialize, new_output_dir, write_and_reload
 
@@ -26,6 +33,20 @@ def candidates_to_long(spark: SparkSession, folder: str) -> DataFrame:
     return li.to_long(_lists(spark, folder))
 
 
+def wide_candidate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate lists as other models exchange them: wide CSV files, written and read back.
+
+    The feed-forward family uses columns ``rec0.., prob0..``, the others
+    ``city_id_1.., city_score_1..``.
+    """
+    lists = _lists(spark, folder, shared=True)
+    out = new_output_dir(spark, "wide_candidate_files")
+    dense = F.col("family") == "mlp"
+    write_candidate_files(lists.where(dense), f"{out}/rec", "rec")
+    write_candidate_files(lists.where(~dense), f"{out}/city_id", "city_id")
+    return read_candidate_files(spark, f"{out}/rec", "rec").unionByName(read_candidate_files(spark, f"{out}/city_id", "city_id"))
+
+
 def average_fold_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each family's lists averaged per trip and city, absent cities counting zero."""
     return li.average_fold_lists(_lists(spark, folder))
