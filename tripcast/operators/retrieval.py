@@ -171,12 +171,15 @@ def average_folds(
     k: int = 50,
     mode: str = "probabilities",
     max_items: int = MAX_ITEMS,
+    unknown_width: int | None = None,
 ) -> DataFrame:
     """Fold ensemble of the dot-product model over every city, top ``k`` per row.
 
     ``probabilities``: mean over folds of each fold's softmax; a fold without
     the row's context vector contributes zeros.  ``logits``: softmax of the
-    mean logit; rows need a context vector in every fold.
+    mean logit; rows need a context vector in every fold.  With ``unknown_width``
+    a missing context vector is a vector of that many zeros instead, so such a
+    row is ranked by the biases.
     """
     contexts = model_part(vectors, run, "context").filter(F.col("fold").isin(folds))
     keyed = rows
@@ -184,7 +187,11 @@ def average_folds(
         ctx_f = contexts.filter(F.col("fold") == f).select(
             F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{f}")
         )
-        keyed = keyed.join(broadcast_if_small(ctx_f, max_items), "ctx_city", "inner" if mode == "logits" else "left")
+        every_row = mode == "probabilities" or unknown_width is not None
+        keyed = keyed.join(broadcast_if_small(ctx_f, max_items), "ctx_city", "left" if every_row else "inner")
+        if unknown_width is not None:
+            zeros = F.array_repeat(F.lit(0.0).cast("float"), unknown_width)
+            keyed = keyed.withColumn(f"ctx{f}", F.coalesce(f"ctx{f}", zeros))
     keyed = keyed.select("utrip_id", *[f"ctx{f}" for f in folds])
     items = model_part(vectors, run, "item").filter(F.col("fold").isin(folds))
     if items.count() > max_items * len(folds):

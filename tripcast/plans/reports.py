@@ -10,7 +10,7 @@ from tripcast.operators import transitions as tn
 from tripcast.plans.common import stay_table
 from tripcast.sources.run_tables import read_runs, store_run
 from tripcast.sources.tables import Tables
-from tripcast.sources.workspace import new_output_dir
+from tripcast.sources.workspace import append_metrics, new_output_dir
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,10 +19,7 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch rows of every log file, appended to a metrics table and read back."""
-    parsed = _metrics(spark, folder)
-    path = f"{new_output_dir(spark, 'parse_run_logs')}/metrics"
-    parsed.write.mode("append").parquet(path)
-    return spark.read.schema(parsed.schema).parquet(path)
+    return append_metrics(_metrics(spark, folder), "parse_run_logs")
 
 
 def best_epoch(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators import transitions as tn
 from tripcast.plans.common import stay_table, with_stays
 from tripcast.sources.files import write_submission
-from tripcast.sources.workspace import new_output_dir
+from tripcast.sources.workspace import append_metrics, new_output_dir
 
 
 def next_city_top4_slice(spark: SparkSession, folder: str, fold: int = 0) -> DataFrame:
@@ -34,10 +34,7 @@ def cross_validate_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy for each history context and list length on every fold, appended to a metrics table."""
-    result = tn.context_sweep(stay_table(spark, folder, shared=True))
-    out = new_output_dir(spark, "context_sweep")
-    result.write.mode("append").parquet(f"{out}/metrics")
-    return spark.read.schema(result.schema).parquet(f"{out}/metrics")
+    return append_metrics(tn.context_sweep(stay_table(spark, folder, shared=True)), "context_sweep")
 
 
 def transition_submission(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def append_metrics(rows: DataFrame, job: str) -> DataFrame:
+    """Add ``rows`` to the metrics table of ``job`` under a new ``run_id``; return them as stored.
+
+    The table is the folder ``tripcast/<job>/metrics`` under the shared root. It
+    keeps the rows of all earlier runs.
+    """
+    return write_and_reload(rows, f"{shared_root(rows.sparkSession)}/tripcast/{job}/metrics/run_id={uuid.uuid4().hex}")
