@@ -1,8 +1,8 @@
-"""The grid path of full-vocabulary scoring gives the same lists as the broadcast path.
+"""Full-vocabulary scoring gives the same lists however rows and cities are cut into blocks.
 
-The grid path is taken when the item table is over the broadcast bound; here
-the bound is set to zero and the blocks made small, so rows and cities are
-spread over several cells and every row's list is merged from several blocks.
+With one block the lists equal the reference SQL (``test_oracles.py``); here the
+blocks are made small, so rows and cities are spread over several cells and
+every row's list is merged from several blocks.
 """
 
 from __future__ import annotations
@@ -44,28 +44,31 @@ def folder(request):
 
 
 @pytest.fixture
-def small_grid(monkeypatch):
-    monkeypatch.setattr(rt, "ITEM_BLOCK", 40)
-    monkeypatch.setattr(rt, "ROW_BLOCK", 30)
+def small_blocks(monkeypatch):
+    def cut():
+        monkeypatch.setattr(rt, "ITEM_BLOCK", 40)
+        monkeypatch.setattr(rt, "ROW_BLOCK", 30)
 
+    return cut
 
-def test_score_by_dot_grid_matches_broadcast(spark, folder, small_grid):
+
+def test_score_by_dot_in_small_blocks(spark, folder, small_blocks):
     rows = _context_rows(stay_table(spark, folder), 0)
     vectors = Tables(spark, folder).city_vectors()
-    direct = _lists(rt.score_by_dot(rows, vectors, DEFAULT_RUN, 0, 10), "score")
-    grid = _lists(rt.score_by_dot(rows, vectors, DEFAULT_RUN, 0, 10, max_items=0), "score")
-    assert direct
-    _same(direct, grid)
+    whole = _lists(rt.score_by_dot(rows, vectors, DEFAULT_RUN, 0, 10), "score")
+    small_blocks()
+    assert whole
+    _same(whole, _lists(rt.score_by_dot(rows, vectors, DEFAULT_RUN, 0, 10), "score"))
 
 
 @pytest.mark.parametrize("mode", ["probabilities", "logits"])
-def test_fold_average_grid_matches_broadcast(spark, folder, small_grid, mode):
+def test_fold_average_in_small_blocks(spark, folder, small_blocks, mode):
     rows = _context_rows(stay_table(spark, folder), None)
     vectors = Tables(spark, folder).city_vectors()
-    direct = _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode), "prob")
-    grid = _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode, max_items=0), "prob")
-    assert direct
-    _same(direct, grid)
+    whole = _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode), "prob")
+    small_blocks()
+    assert whole
+    _same(whole, _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode), "prob"))
 
 
 def test_rerank_without_broadcast_gives_the_same_scores(spark, folder):
@@ -75,6 +78,6 @@ def test_rerank_without_broadcast_gives_the_same_scores(spark, folder):
     )
     lists = li.distinct_lists(t.candidate_lists())
     broadcast = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN).toPandas()
-    shuffled = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN, max_items=0).toPandas()
+    shuffled = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN, max_numbers=0).toPandas()
     assert len(broadcast) > 0
     assert_same_rows(shuffled, broadcast)

@@ -4,24 +4,21 @@ A model is a table ``(run, fold, role, city_id, bias, vector)``: ``context``
 vectors for the city a trip comes from, ``item`` vectors (with bias) for the
 city it goes to.
 
-Scoring every city for every row is a rows-by-vocabulary product.  While the
-item table is within ``MAX_ITEMS`` cities per fold it is broadcast to the
-executors, and each task multiplies blocks of its rows with NumPy and keeps
-only the best ``k`` cities per row; only the context vectors travel with the
-rows, through a join on the context city that broadcasts the context table
-(one vector per city, within the same bound) so a popular city is no hot key.
-
-Beyond that bound nothing goes through the driver: rows are hashed into
-buckets of about ``ROW_BLOCK`` rows and cities into blocks of about
-``ITEM_BLOCK`` cities, each (bucket, block) cell is one co-grouped task that
-keeps its best ``k`` cities per row, and a rank window over the few partial
-lists of a row picks the final ``k``.  Softmax normalisers over all cities are
-combined the same way (a log-sum-exp per cell, summed per row) in a first pass.
-Both paths give the same ranking; the grid moves rows ``blocks`` times and
-cities ``buckets`` times, as a blocked matrix product does.
+Scoring every city for every row is a rows-by-vocabulary product, done as a
+blocked matrix product: rows are hashed into buckets of about ``ROW_BLOCK``
+rows and cities into blocks of about ``ITEM_BLOCK`` cities, each (bucket, block)
+cell is one co-grouped task that keeps its best ``k`` cities per row, and a rank
+window over the few partial lists of a row picks the final ``k``.  Rows move
+``blocks`` times and cities ``buckets`` times; nothing goes through the driver.
+Softmax normalisers over all cities are a log-sum-exp per cell, summed per row in
+a pass of its own where the cities fill more than one block.
 
 Re-ranking touches only a list's own cities, so it stays in DataFrame
 expressions: a join to the item vectors and a softmax window per list.
+
+Vector tables join on a city, which can be hot.  They are broadcast within
+``BROADCAST_CELLS`` numbers; larger ones are shuffle joins, which adaptive
+execution splits where they are skewed.
 """
 
 from __future__ import annotations
@@ -34,28 +31,16 @@ from pyspark.sql import types as T
 
 from tripcast.functions.columns import array_dot
 from tripcast.functions.ranking import top_k_kernel
-from tripcast.functions.sizing import broadcast_if_small
+from tripcast.functions.sizing import BROADCAST_CELLS, broadcast_within
 from tripcast.operators.lists import LIST_KEY, to_long, with_list_uid
 from tripcast.sources.workspace import materialize
 
-# Largest item table shipped to executors: 2 million cities of 16 floats is
-# about 256 MB in double precision.
-MAX_ITEMS = 2_000_000
 # Scores held at once per task: rows in a block times cities.
 BLOCK_CELLS = 1 << 22
 RERANK_FLOOR = 1e-6
-# Grid path: cities per block and rows per bucket of one co-grouped cell.
+# Cities per block and rows per bucket of one cell.
 ITEM_BLOCK = 200_000
-ROW_BLOCK = 200_000
-
-SCORED_SCHEMA = T.StructType(
-    [
-        T.StructField("utrip_id", T.StringType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("city_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
+ROW_BLOCK = 50_000
 
 
 def model_part(vectors: DataFrame, run: str, role: str, fold: int | None = None) -> DataFrame:
@@ -66,101 +51,19 @@ def model_part(vectors: DataFrame, run: str, role: str, fold: int | None = None)
     return part.dropDuplicates(["run", "fold", "role", "city_id"])
 
 
-def _kernels():
-    """NumPy helpers for the scoring tasks.
-
-    They are built inside this function so that Spark ships them to the
-    Python workers by value, together with the task, without the package
-    having to be installed on the executors.
-    """
-
-    best_columns = top_k_kernel()
-
-    def top_k(scores, ids, k):
-        """Best ``k`` columns per row by ``(score desc, city_id asc)``; ``ids`` are ascending."""
-        order = best_columns(scores, k)
-        return ids[order], np.take_along_axis(scores, order, axis=1)
-
-    def emit(keys, top_ids, top_scores, score_name="score"):
-        n, kk = top_ids.shape
-        return pd.DataFrame(
-            {
-                "utrip_id": np.repeat(np.asarray(keys, dtype=object), kk),
-                "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), n),
-                "city_id": top_ids.reshape(-1).astype(np.int64),
-                score_name: top_scores.reshape(-1).astype(np.float64),
-            }
-        )
-
-    def softmax(z):
-        z = z - np.max(z, axis=1, keepdims=True)
-        e = np.exp(z)
-        return e / e.sum(axis=1, keepdims=True)
-
-    def logsumexp(z):
-        m = np.max(z, axis=1)
-        safe = np.where(np.isfinite(m), m, 0.0)
-        return safe + np.log(np.exp(z - safe[:, None]).sum(axis=1))
-
-    def aligned(pdf, folds):
-        """City ids (ascending) of ``pdf`` and, per fold, the item matrix and bias aligned to them.
-
-        A city missing from a fold gets a bias of minus infinity there, so it
-        takes no probability from that fold.
-        """
-        ids = np.sort(pdf["city_id"].unique())
-        pos = pd.Series(np.arange(len(ids)), index=ids)
-        d = len(pdf["vector"].iloc[0]) if len(pdf) else 0
-        mats, biases = [], []
-        for f in folds:
-            part = pdf[pdf["fold"] == f]
-            m = np.zeros((len(ids), d))
-            b = np.full(len(ids), -np.inf)
-            if len(part):
-                idx = pos.loc[part["city_id"].to_numpy()].to_numpy()
-                m[idx] = np.stack(part["vector"].to_numpy()).astype(np.float64)
-                b[idx] = part["bias"].to_numpy(dtype=np.float64)
-            mats.append(m)
-            biases.append(b)
-        return ids, mats, biases
-
-    return top_k, emit, softmax, logsumexp, aligned
+def _for_join(vectors: DataFrame, columns: list[str], max_numbers: int) -> DataFrame:
+    """``vectors`` marked for broadcast when its vectors hold at most ``max_numbers`` numbers together."""
+    sizes = [F.coalesce(F.sum(F.greatest(F.size(c), F.lit(0))), F.lit(0)) for c in columns]
+    return broadcast_within(vectors, sum(vectors.agg(*sizes).first()), max_numbers)
 
 
-def score_by_dot(
-    rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: int = 50, max_items: int = MAX_ITEMS
-) -> DataFrame:
+def score_by_dot(rows: DataFrame, vectors: DataFrame, run: str, fold: int, k: int = 50) -> DataFrame:
     """Top ``k`` cities per row by ``context . item + bias``; ``rows`` has ``utrip_id, ctx_city``.
 
     Rows whose context city has no context vector are left out.
     """
-    contexts = model_part(vectors, run, "context", fold).select(
-        F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{fold}")
-    )
-    # One vector per city: broadcast within the item bound, so a popular context
-    # city does not gather its rows in one shuffle partition.
-    contexts = broadcast_if_small(contexts, max_items)
-    with_ctx = rows.join(contexts, "ctx_city", "inner").select("utrip_id", f"ctx{fold}")
-    items = model_part(vectors, run, "item", fold)
-    if items.count() > max_items:
-        return _grid_rank(with_ctx, items, [fold], k, "raw").withColumnRenamed("value", "score")
-    ids, mats, biases = _kernels()[4](items.select("fold", "city_id", "bias", "vector").toPandas(), [fold])
-    shared = rows.sparkSession.sparkContext.broadcast((ids, mats[0], biases[0]))
-    top_k_of, emit, _, _, _ = _kernels()
-    ctx_col = f"ctx{fold}"
-
-    def score(batches):
-        ids_, m, b = shared.value
-        kk = min(k, len(ids_))
-        block = max(1, BLOCK_CELLS // max(1, len(ids_)))
-        for pdf in batches:
-            for start in range(0, len(pdf), block):
-                chunk = pdf.iloc[start : start + block]
-                c = np.stack(chunk[ctx_col].to_numpy()).astype(np.float64)
-                top_ids, top_scores = top_k_of(c @ m.T + b, ids_, kk)
-                yield emit(chunk["utrip_id"].to_numpy(), top_ids, top_scores)
-
-    return with_ctx.mapInPandas(score, SCORED_SCHEMA)
+    with_ctx = _with_contexts(rows, vectors, run, [fold]).dropna()
+    return _best_cities(with_ctx, model_part(vectors, run, "item", fold), [fold], k, "raw").withColumnRenamed("value", "score")
 
 
 def average_folds(
@@ -170,7 +73,6 @@ def average_folds(
     folds: list[int],
     k: int = 50,
     mode: str = "probabilities",
-    max_items: int = MAX_ITEMS,
     unknown_width: int | None = None,
 ) -> DataFrame:
     """Fold ensemble of the dot-product model over every city, top ``k`` per row.
@@ -181,54 +83,23 @@ def average_folds(
     a missing context vector is a vector of that many zeros instead, so such a
     row is ranked by the biases.
     """
-    contexts = model_part(vectors, run, "context").filter(F.col("fold").isin(folds))
-    keyed = rows
-    for f in folds:
-        ctx_f = contexts.filter(F.col("fold") == f).select(
-            F.col("city_id").alias("ctx_city"), F.col("vector").alias(f"ctx{f}")
-        )
-        every_row = mode == "probabilities" or unknown_width is not None
-        keyed = keyed.join(broadcast_if_small(ctx_f, max_items), "ctx_city", "left" if every_row else "inner")
-        if unknown_width is not None:
-            zeros = F.array_repeat(F.lit(0.0).cast("float"), unknown_width)
-            keyed = keyed.withColumn(f"ctx{f}", F.coalesce(f"ctx{f}", zeros))
-    keyed = keyed.select("utrip_id", *[f"ctx{f}" for f in folds])
+    keyed = _with_contexts(rows, vectors, run, folds)
+    if unknown_width is not None:
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), unknown_width)
+        keyed = keyed.withColumns({f"ctx{f}": F.coalesce(f"ctx{f}", zeros) for f in folds})
+    if mode == "logits":
+        keyed = keyed.dropna()
     items = model_part(vectors, run, "item").filter(F.col("fold").isin(folds))
-    if items.count() > max_items * len(folds):
-        return _grid_rank(keyed, items, folds, k, mode).withColumnRenamed("value", "prob")
-    ids, mats, biases = _kernels()[4](items.select("fold", "city_id", "bias", "vector").toPandas(), folds)
-    shared = rows.sparkSession.sparkContext.broadcast((ids, mats, biases))
-    n_folds = len(folds)
-    top_k_of, emit, softmax, _, _ = _kernels()
-
-    def score(batches):
-        ids_, ms, bs = shared.value
-        kk = min(k, len(ids_))
-        block = max(1, BLOCK_CELLS // max(1, len(ids_) * n_folds))
-        for pdf in batches:
-            for start in range(0, len(pdf), block):
-                chunk = pdf.iloc[start : start + block]
-                total = np.zeros((len(chunk), len(ids_)))
-                for j, f in enumerate(folds):
-                    col = chunk[f"ctx{f}"]
-                    present = col.notna().to_numpy()
-                    if not present.any():
-                        continue
-                    c = np.stack(col[present].to_numpy()).astype(np.float64)
-                    logits = c @ ms[j].T + bs[j]
-                    if mode == "logits":
-                        total[present] += logits
-                    else:
-                        total[present] += softmax(logits)
-                if mode == "logits":
-                    prob = softmax(total / n_folds)
-                else:
-                    prob = total / n_folds
-                top_ids, top_scores = top_k_of(prob, ids_, kk)
-                yield emit(chunk["utrip_id"].to_numpy(), top_ids, top_scores, "prob")
+    return _best_cities(keyed, items, folds, k, mode).withColumnRenamed("value", "prob")
 
-    schema = T.StructType([*SCORED_SCHEMA.fields[:3], T.StructField("prob", T.DoubleType())])
-    return keyed.mapInPandas(score, schema)
+
+def _with_contexts(rows: DataFrame, vectors: DataFrame, run: str, folds: list[int]) -> DataFrame:
+    """``utrip_id`` and, per fold, the vector ``ctx<fold>`` of the row's context city, null where it has none."""
+    names = [f"ctx{f}" for f in folds]
+    contexts = vectors.filter((F.col("run") == run) & (F.col("role") == "context") & F.col("fold").isin(folds))
+    by_fold = [F.first(F.when(F.col("fold") == f, F.col("vector")), True).alias(name) for f, name in zip(folds, names)]
+    contexts = materialize(contexts.groupBy(F.col("city_id").alias("ctx_city")).agg(*by_fold))
+    return rows.join(_for_join(contexts, names, BROADCAST_CELLS), "ctx_city", "left").select("utrip_id", *names)
 
 
 NORM_SCHEMA = T.StructType(
@@ -253,16 +124,48 @@ def _cell_kernel(folds: list[int], k: int, mode: str, stage: str):
     ``stage == "norm"`` emits each row's log-sum-exp over the block (per fold
     for ``probabilities``, of the mean logit for ``logits``, as fold -1).
     ``stage == "rank"`` emits each row's best ``k`` cities of the block by the
-    final score, using the whole-vocabulary normalisers carried as ``lse<f>``.
+    final score, using the whole-vocabulary normalisers carried as ``lse<f>``,
+    or the block's own where it holds all cities and none are carried.
+
+    The helpers are built inside this function so that Spark ships them to the
+    Python workers by value, with the task.
     """
-    top_k_of, _, _, logsumexp, aligned = _kernels()
+    best_columns = top_k_kernel()
     n_folds = len(folds)
 
+    def logsumexp(z):
+        m = np.max(z, axis=1)
+        safe = np.where(np.isfinite(m), m, 0.0)
+        return safe + np.log(np.exp(z - safe[:, None]).sum(axis=1))
+
+    def aligned(items_pdf):
+        """City ids (ascending) and, per fold, the item matrix and bias aligned to them.
+
+        A city missing from a fold gets a bias of minus infinity there, so it
+        takes no probability from that fold.
+        """
+        ids = np.sort(items_pdf["city_id"].unique())
+        width = len(items_pdf["vector"].iloc[0])
+        mats, biases = [], []
+        for f in folds:
+            part = items_pdf[items_pdf["fold"] == f]
+            m, b = np.zeros((len(ids), width)), np.full(len(ids), -np.inf)
+            if len(part):
+                at = np.searchsorted(ids, part["city_id"].to_numpy())
+                m[at] = np.stack(part["vector"].to_numpy())
+                b[at] = part["bias"].to_numpy(dtype=np.float64)
+            mats.append(m)
+            biases.append(b)
+        return ids, mats, biases
+
+    def normaliser(chunk, f, z):
+        return chunk[f"lse{f}"].to_numpy(dtype=np.float64) if f"lse{f}" in chunk else logsumexp(z)
+
     def run(rows_pdf, items_pdf):
         columns = ["utrip_id", "fold", "lse"] if stage == "norm" else ["utrip_id", "city_id", "value"]
         if rows_pdf.empty or items_pdf.empty:
             return pd.DataFrame({c: [] for c in columns})
-        ids, ms, bs = aligned(items_pdf, folds)
+        ids, ms, bs = aligned(items_pdf)
         kk = min(k, len(ids))
         block = max(1, BLOCK_CELLS // max(1, len(ids) * n_folds))
         out = []
@@ -292,21 +195,21 @@ def _cell_kernel(folds: list[int], k: int, mode: str, stage: str):
             if mode == "raw":
                 value = logits[folds[0]][1]
             elif mode == "logits":
-                value = np.exp(mean - chunk["lse-1"].to_numpy(dtype=np.float64)[:, None])
+                value = np.exp(mean - normaliser(chunk, -1, mean)[:, None])
             else:
                 value = np.zeros((len(chunk), len(ids)))
                 for f, (present, z) in logits.items():
-                    lse = chunk[f"lse{f}"].to_numpy(dtype=np.float64)
+                    lse = normaliser(chunk, f, z)
                     ok = present & np.isfinite(lse)
                     value[ok] += np.exp(z[ok] - lse[ok][:, None])
                 value /= n_folds
-            top_ids, top_values = top_k_of(value, ids, kk)
+            top = best_columns(value, kk)
             out.append(
                 pd.DataFrame(
                     {
                         "utrip_id": np.repeat(keys, kk),
-                        "city_id": top_ids.reshape(-1).astype(np.int64),
-                        "value": top_values.reshape(-1),
+                        "city_id": ids[top].reshape(-1).astype(np.int64),
+                        "value": np.take_along_axis(value, top, axis=1).reshape(-1),
                     }
                 )
             )
@@ -315,27 +218,17 @@ def _cell_kernel(folds: list[int], k: int, mode: str, stage: str):
     return run
 
 
-def _grid_rank(
-    keyed: DataFrame,
-    items: DataFrame,
-    folds: list[int],
-    k: int,
-    mode: str,
-    item_block: int | None = None,
-    row_block: int | None = None,
-) -> DataFrame:
-    """``(utrip_id, rank, city_id, value)``: the best ``k`` cities per row without a broadcast.
+def _best_cities(keyed: DataFrame, items: DataFrame, folds: list[int], k: int, mode: str) -> DataFrame:
+    """``(utrip_id, rank, city_id, value)``: the best ``k`` cities per row.
 
     ``keyed`` has one row per ``utrip_id`` with context vectors ``ctx<f>``;
     ``items`` has ``fold, city_id, bias, vector``.  ``mode`` is ``raw`` (the
     logit of the single fold), ``probabilities`` or ``logits``.
     """
-    item_block = item_block or ITEM_BLOCK
-    row_block = row_block or ROW_BLOCK
     keyed = materialize(keyed)
     items = materialize(items.select("fold", "city_id", "bias", "vector"))
-    blocks = max(1, -(-items.select("city_id").distinct().count() // item_block))
-    buckets = max(1, -(-keyed.count() // row_block))
+    blocks = max(1, -(-items.select("city_id").distinct().count() // ITEM_BLOCK))
+    buckets = max(1, -(-keyed.count() // ROW_BLOCK))
     cell = ["_bucket", "_block"]
 
     def row_cells(df: DataFrame) -> DataFrame:
@@ -347,7 +240,7 @@ def _grid_rank(
         "_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     )
     rows = keyed
-    if mode != "raw":
+    if mode != "raw" and blocks > 1:
         norms = (
             row_cells(keyed)
             .groupBy(*cell)
@@ -385,29 +278,32 @@ def _grid_rank(
 
 
 def rerank(
-    lists: DataFrame, prev_city: DataFrame, vectors: DataFrame, run: str, floor: float = RERANK_FLOOR, max_items: int = MAX_ITEMS
+    lists: DataFrame,
+    prev_city: DataFrame,
+    vectors: DataFrame,
+    run: str,
+    floor: float = RERANK_FLOOR,
+    max_numbers: int = BROADCAST_CELLS,
 ) -> DataFrame:
     """Softmax of ``context . item`` over each list's cities that have a vector, plus ``floor``.
 
     ``prev_city`` holds ``(utrip_id, ctx_city)``.  A list without fold is
     scored with fold 0's vectors; a list whose context has no vector drops out.
-    The context and item tables (one vector per fold and city) are broadcast
-    within ``max_items`` rows each, so a city listed by many lists costs no
-    skewed shuffle; past the bound they are shuffle joins.
     """
-    long = to_long(with_list_uid(lists), carry=["list_uid"]).withColumn(
-        "_fold", F.coalesce(F.col("fold"), F.lit(0))
-    )
     contexts = model_part(vectors, run, "context").select(
         F.col("fold").alias("_fold"), F.col("city_id").alias("ctx_city"), F.col("vector").alias("_ctx")
     )
     items = model_part(vectors, run, "item").select(
         F.col("fold").alias("_fold"), "city_id", F.col("vector").alias("_item")
     )
-    contexts = broadcast_if_small(contexts, max_items)
-    items = broadcast_if_small(items, max_items)
-    with_ctx = long.join(prev_city, "utrip_id", "inner").join(contexts, ["_fold", "ctx_city"], "inner")
-    scored = with_ctx.join(items, ["_fold", "city_id"], "inner").withColumn("_z", array_dot("_ctx", "_item"))
+    with_ctx = (
+        with_list_uid(lists)
+        .withColumn("_fold", F.coalesce(F.col("fold"), F.lit(0)))
+        .join(prev_city, "utrip_id")
+        .join(_for_join(contexts, ["_ctx"], max_numbers), ["_fold", "ctx_city"])
+    )
+    long = to_long(with_ctx, carry=["list_uid", "_fold", "_ctx"])
+    scored = long.join(_for_join(items, ["_item"], max_numbers), ["_fold", "city_id"]).withColumn("_z", array_dot("_ctx", "_item"))
     w = Window.partitionBy(*LIST_KEY, "list_uid")
     e = F.exp(F.col("_z") - F.max("_z").over(w))
     return scored.withColumn("_e", e).select(
