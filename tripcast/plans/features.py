@@ -88,7 +88,7 @@ def rare_cities(spark: SparkSession, folder: str, counts: str = "doubled", thres
         table, t = en.visible_city_counts(stay_table(spark, folder)), 9
     else:
         raise ValueError("counts must be 'doubled' or 'visible'")
-    return en.rare_cities(table, t if threshold is None else threshold)
+    return en.rare_cities(materialize(table), t if threshold is None else threshold)
 
 
 def bucket_rare_inputs(spark: SparkSession, folder: str, threshold: int = 18) -> DataFrame:
@@ -138,14 +138,15 @@ def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_features(spark: SparkSession, folder: str) -> DataFrame:
     """Centred span, nights and trip size (divided by three) of every augmented row."""
-    return fe.center_features(_augmented(spark, folder)).select("trip_key", "dcount", "span_c", "n_c", "nights_c")
+    rows = _augmented(spark, folder).select("trip_key", "dcount", "span_log", "n", "log_nights")
+    return fe.center_features(materialize(rows)).select("trip_key", "dcount", "span_c", "n_c", "nights_c")
 
 
 def feature_histogram(
     spark: SparkSession, folder: str, feature: str = "nights", bins: int = 100, clip: tuple[float, float] | None = None
 ) -> DataFrame:
     """Equal-width histogram of one numeric feature over the augmented table."""
-    return fe.histogram(_augmented(spark, folder), feature, bins, clip)
+    return fe.histogram(materialize(_augmented(spark, folder).select(feature)), feature, bins, clip)
 
 
 _DIRECTED_FEATURES = with_stays(

@@ -23,8 +23,9 @@ from tripcast.sources.tables import Tables
 from tripcast.sources.workspace import materialize, new_output_dir, write_and_reload
 
 
-def _lists(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
-    lists = li.distinct_lists(Tables(spark, folder).candidate_lists())
+def _lists(spark: SparkSession, folder: str, shared: bool = False, split: str | None = None) -> DataFrame:
+    lists = Tables(spark, folder).candidate_lists()
+    lists = li.distinct_lists(lists if split is None else lists.filter(F.col("split") == split))
     return materialize(lists) if shared else lists
 
 
@@ -63,8 +64,8 @@ def blend_submission(spark: SparkSession, folder: str) -> DataFrame:
     The trips lacking a family's list are written beside the submission.
     """
     t = Tables(spark, folder)
-    lists = _lists(spark, folder, shared=True)
-    blended = li.blended_scores(li.average_fold_lists(lists)).filter(F.col("split") == "test")
+    lists = _lists(spark, folder, shared=True, split="test")
+    blended = li.blended_scores(li.average_fold_lists(lists))
     wide = to_wide(blended.filter(F.col("rank") <= 4).select("utrip_id", "rank", "city_id"), 4)
     out = new_output_dir(spark, "blend_submission")
     li.missing_family_lists(t.bookings_test(), lists).write.parquet(f"{out}/missing_lists")
@@ -123,14 +124,14 @@ def list_log_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def hit_rate_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Top-4 accuracy of each family's averaged lists and of the blend on shared trips."""
-    lists = _lists(spark, folder, shared=True)
+    lists = _lists(spark, folder, shared=True, split="valid")
     averaged = li.average_fold_lists(lists)
     return me.hit_rate_by_family(averaged, li.blended_scores(averaged), lists, stay_table(spark, folder))
 
 
 def hit_rate_by_trip_length(spark: SparkSession, folder: str) -> DataFrame:
     """Top-4 accuracy of the blend per trip length and overall."""
-    blended = li.blended_scores(li.average_fold_lists(_lists(spark, folder)))
+    blended = li.blended_scores(li.average_fold_lists(_lists(spark, folder, split="valid")))
     return me.hit_rate_by_trip_length(blended, stay_table(spark, folder))
 
 
