@@ -135,11 +135,15 @@ def test_restrict_vocabulary_by_hand(spark, stay_frames, name):
 
 
 @pytest.mark.parametrize("name", FOLDERS)
-def test_stored_predictions_read_back_whole(spark, name):
+def test_stored_predictions_read_back_whole(spark, stay_frames, name):
     stored = lists.store_predictions(spark, _folder(name)).toPandas()
     original = lists.candidates_to_long(spark, _folder(name)).toPandas()
     assert_same_rows(stored.drop(columns=["target"]), original)
     assert stored.loc[stored["split"] != "valid", "target"].isna().all()
+    stays = stay_frames[name]
+    last_city = stays[stays["icount"] == 0].set_index("utrip_id")["city_id"]
+    valid = stored[(stored["split"] == "valid") & stored["utrip_id"].isin(last_city.index)]
+    assert len(valid) and (valid["target"] == valid["utrip_id"].map(last_city)).all()
 
 
 def _dense_rows_by_hand(stays: pd.DataFrame, threshold: int = 9, lags: int = 5) -> pd.DataFrame:
