@@ -202,7 +202,7 @@ def slow_line_removal(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
         for at in range(len(lines)):
             for n in (1, 2, 3):
                 part = tuple(lines[at : at + n])
-                if len(part) == n and (n == 3 or sum(len(x.split()) for x in part) >= 50):
+                if len(part) == n and (n == 3 or sum(len(x.split()) for x in part) >= 5):
                     gone[i] |= set(range(at, at + n)) if part in seen else set()
                     seen.add(part)
     return {i: sorted(g) for i, g in gone.items()}
@@ -210,7 +210,7 @@ def slow_line_removal(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
 
 def test_repeated_lines(spark, none):
     rng = np.random.default_rng(7)
-    stock = [sentence(s, 4) for s in range(12)] + [sentence(99, 55)]
+    stock = [sentence(s, 1 + s % 6) for s in range(12)] + [sentence(99, 55)]
     rows = [(i, "\n".join(rng.choice(stock, rng.integers(1, 12)))) for i in range(60)] + [(90, ""), (91, "same\n" * 300)]
     table = spark.createDataFrame([*rows, (95, None)], "doc_id int, text string")
     found = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(table).select("row.*", "removed").collect()}
@@ -221,6 +221,12 @@ def test_repeated_lines(spark, none):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_single_repeated_lines_go_and_trivial_ones_stay(spark):
+    rows = [(i, f"{sentence(i, 9)}\nAll rights are reserved here.\n{sentence(100 + i, 9)}\n\n{sentence(200 + i, 9)}\nThe end") for i in range(4)]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.doc_id: r.removed for r in found.select("row.doc_id", "removed").collect()} == {0: [], 1: [1], 2: [1], 3: [1]}
+
+
 def test_toxicity_learns_words_from_document_labels(spark, none):
     rng = np.random.default_rng(11)
     bad = ["grumblix", "grumblor", "snorfed"]  # made-up insults

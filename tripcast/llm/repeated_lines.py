@@ -1,6 +1,7 @@
 """Removal of runs of lines that an earlier document already has.
 
-A run counts when it has ``LINES`` lines or more, or at least ``WORDS`` words.
+A run counts when it has at least ``WORDS`` words, be it a single line, or
+``LINES`` lines or more. That spares lone trivial lines, such as blank ones.
 Every window of that size marks the line whose hash is smallest (winnowing), so
 equal windows mark equal lines wherever they stand, and few lines are marked at
 all. Only windows around marks that occur twice go on. Those windows are
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tripcast.llm.documents import bind, document_key, store, whole_row, whole_text, word_count
 
 LINES = 3
-WORDS = 50
+WORDS = 5
 
 
 def windows(lines: Column) -> Column:
