@@ -195,6 +195,23 @@ def test_secrets(spark, none):
     assert credentials.secrets(none).count() == 0
 
 
+def random_spans(spark, texts: list[str]) -> list[list[str]]:
+    """What is reported as random in each text, among many names that are not."""
+    names = [f"{a}_{b}_{c}_name_of_a_setting_2" for a in WORDS for b in WORDS for c in ("first", "second")]
+    table = spark.createDataFrame(list(enumerate([*texts, *names])), "doc_id int, text string")
+    found = {r.doc_id: [s for s in r.found if s.kind == "random"] for r in credentials.secrets(table).collect()}
+    return [[t[s.start : s.end] for s in found[i]] for i, t in enumerate(texts)]
+
+
+def test_keys_behind_names_and_paths(spark):
+    # Made-up keys.
+    rng = np.random.default_rng(4)
+    keys = ["".join(rng.choice(list(credentials.BASE64[:62]), 24)) for _ in range(100)]
+    for before, after in (("aws_secret_access_key_name=", ""), ("/services/hooks/incoming/", ""), ("/services/hooks/incoming/", "/send/all/messages/now")):
+        found = random_spans(spark, [before + k + after for k in keys])
+        assert sum(any(k in f for f in fs) for k, fs in zip(keys, found)) >= 85
+
+
 def slow_line_removal(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
     seen, gone = set(), {i: set() for i, _ in rows}
     for i, text in sorted(rows):

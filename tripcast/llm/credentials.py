@@ -9,6 +9,10 @@ p-value. Over the whole corpus, runs of similar length form a family, as long
 runs betray a pattern far more easily than short ones; within each family the
 Benjamini-Hochberg procedure says which runs are not random, at a bounded share
 of keys wrongly cleared. The others are reported.
+
+A key often hangs on a name or path, as in ``/services/KEY``. So a run's tails
+after its separators are tested too, and each long part between them. The
+longest tail that passes is reported, and the parts that pass before it.
 """
 
 from __future__ import annotations
@@ -28,7 +32,12 @@ FORMS = (
     ("hex", "[0-9a-f]{24,}", 0, 24),
 )
 # Runs whose randomness is tested; one without any digit is taken for a word.
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+LEAST = 20
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{LEAST},}}={{0,6}}"
+PART = f"[A-Za-z0-9+]{{{LEAST},}}={{0,6}}"
+# Where a tail can start, and how many are tried: a key itself holds few separators.
+AFTER_SEPARATOR = "(?<=[/_-])(?=[^/_-])"
+TAILS = 8
 # Alphabets in the order of their values.
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -160,6 +169,42 @@ def randomness(run: Column) -> Column:
     return F.when(F.char_length(plain) < PARTS, 1000 * STEPS).otherwise(bind(plain, tested))
 
 
+def tails(run: Column) -> Column:
+    """The run and its last tails after a separator, longest first, as far as they are long enough."""
+
+    def last(pieces: Column) -> Column:
+        count = F.size(pieces)
+        starts = F.sequence(F.greatest(F.lit(1), count - TAILS + 1), count)
+        return F.transform(starts, lambda i: F.array_join(F.slice(pieces, i, count), ""))
+
+    each = F.array_distinct(F.concat(F.array(run), bind(F.split(run, AFTER_SEPARATOR), last)))
+    return F.filter(each, lambda t: F.char_length(t) >= LEAST)
+
+
+def tested(value: Column, start: Column) -> Column:
+    """``(start, end, family, surprise)`` of a piece of text that begins at ``start``."""
+    size = F.char_length(value)
+    return F.struct(
+        start.alias("start"),
+        (start + size).alias("end"),
+        F.floor(F.log2(size.cast("double"))).cast("int").alias("family"),
+        randomness(value).alias("surprise"),
+    )
+
+
+def tested_run(run: Column) -> Column:
+    """``tails`` and ``parts`` of a run, each tested where it holds a digit."""
+
+    def digits(value: Column) -> Column:
+        return value.rlike("[0-9]")
+
+    parts = F.filter(spans(run["value"], PART, 0, LEAST, "random"), lambda p: digits(p["value"]))
+    return F.struct(
+        F.transform(F.filter(tails(run["value"]), digits), lambda t: tested(t, run["end"] - F.char_length(t))).alias("tails"),
+        F.transform(parts, lambda p: tested(p["value"], run["start"] + p["start"])).alias("parts"),
+    )
+
+
 def cleared_from(runs: DataFrame) -> dict[int, int]:
     """For each length family of ``runs(family, surprise)``, the surprise from which a run counts as not random.
 
@@ -184,29 +229,31 @@ def secrets(docs: DataFrame) -> DataFrame:
     """
     text = docs.select("doc_id", whole_text(docs["text"]).alias("text"))
     known = F.concat(*[spans(F.col("text"), pattern, group, least, kind) for kind, pattern, group, least in FORMS])
-    runs = spans(F.col("text"), CANDIDATE, 0, 20, "random")
+    runs = spans(F.col("text"), CANDIDATE, 0, LEAST, "random")
     scanned = store(
         text.select(
             "doc_id",
             F.transform(known, lambda s: s.dropFields("value")).alias("known"),
-            F.transform(
-                F.filter(runs, lambda s: s["value"].rlike("[0-9]")),
-                lambda s: F.struct(
-                    s.dropFields("value").alias("span"),
-                    F.floor(F.log2(F.char_length(s["value"]).cast("double"))).cast("int").alias("family"),
-                    randomness(s["value"]).alias("surprise"),
-                ),
-            ).alias("runs"),
+            F.transform(runs, tested_run).alias("runs"),
         ),
         "secrets",
     )
-    limits = cleared_from(scanned.select(F.explode("runs").alias("r")).select("r.family", "r.surprise"))
+    pieces = scanned.select(F.explode("runs").alias("r")).select(F.explode(F.array_distinct(F.concat("r.tails", "r.parts"))).alias("p"))
+    limits = cleared_from(pieces.select("p.family", "p.surprise"))
 
-    def passes(run: Column) -> Column:
+    def passes(piece: Column) -> Column:
         cleared = F.lit(False)
         for family, least in limits.items():
-            cleared = cleared | ((run["family"] == family) & (run["surprise"] >= least))
+            cleared = cleared | ((piece["family"] == family) & (piece["surprise"] >= least))
         return ~cleared
 
-    random = F.transform(F.filter("runs", passes), lambda r: r["span"])
+    def reported(run: Column) -> Column:
+        tail = F.slice(F.filter(run["tails"], passes), F.lit(1), F.lit(1))
+        before = F.filter(run["parts"], lambda p: passes(p) & ~F.exists(tail, lambda t: p["end"] > t["start"]))
+        return F.concat(before, tail)
+
+    random = F.transform(
+        F.flatten(F.transform("runs", reported)),
+        lambda p: F.struct(p["start"], F.lit(len(FORMS)).alias("place"), p["end"], F.lit("random").alias("kind")),
+    )
     return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("found"))
