@@ -212,6 +212,17 @@ def test_keys_behind_names_and_paths(spark):
         assert sum(any(k in f for f in fs) for k, fs in zip(keys, found)) >= 85
 
 
+def test_keys_without_digits(spark):
+    # Made-up keys.
+    rng = np.random.default_rng(6)
+    letters = credentials.BASE64[:52]
+    for alphabet in (letters, letters[:26], letters[26:]):
+        keys = ["".join(rng.choice(list(alphabet), 24)) for _ in range(100)]
+        found = random_spans(spark, [f"see {k} here" for k in keys])
+        assert sum(k in f for k, f in zip(keys, found)) >= 80
+    assert random_spans(spark, ["the internationalization_of_user_interfaces or getElementsByClassNameAndLabel"]) == [[]]
+
+
 def slow_line_removal(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
     seen, gone = set(), {i: set() for i, _ in rows}
     for i, text in sorted(rows):

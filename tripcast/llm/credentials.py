@@ -1,12 +1,13 @@
 """Secret scan: known forms by pattern, unknown ones by tests of randomness.
 
 A long run of letters and digits may be a key or just a long word. Its encoding
-is inferred (hexadecimal, base 32 or base 64) and its characters, as positions
-in that alphabet, go through three tests that a random key passes: chi-squared
-for an even use of the alphabet, the number of runs above and below the middle,
-and the correlation of neighbours. Fisher's method joins the three into one
-p-value. Over the whole corpus, runs of similar length form a family, as long
-runs betray a pattern far more easily than short ones; within each family the
+is inferred (hexadecimal, base 32, base 64 or letters only) and its characters,
+as positions in that alphabet, go through three tests that a random key passes:
+chi-squared for an even use of the alphabet, the number of runs above and below
+the middle, and the correlation of neighbours. Fisher's method joins the three
+into one p-value. Over the whole corpus, runs of similar length form a family,
+as long runs betray a pattern far more easily than short ones, and runs without
+a digit, mostly words, are families of their own; within each family the
 Benjamini-Hochberg procedure says which runs are not random, at a bounded share
 of keys wrongly cleared. The others are reported.
 
@@ -31,7 +32,7 @@ FORMS = (
     ("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", "[0-9a-f]{24,}", 0, 24),
 )
-# Runs whose randomness is tested; one without any digit is taken for a word.
+# Runs whose randomness is tested, and the parts between their separators.
 LEAST = 20
 CANDIDATE = f"[A-Za-z0-9+/_-]{{{LEAST},}}={{0,6}}"
 PART = f"[A-Za-z0-9+]{{{LEAST},}}={{0,6}}"
@@ -42,6 +43,9 @@ TAILS = 8
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+LETTERS = BASE64[:52]
+# Letters of one case: vowels, rare consonants, frequent ones. Words use these groups unevenly and in turn.
+ONE_CASE = "eaioujqxzkvwynrtslhdcmfgpb"
 # Equal parts of an alphabet, in which chi-squared counts characters.
 PARTS = 8
 # Share of random runs among the cleared ones, and steps per unit of -ln p that are told apart.
@@ -152,9 +156,15 @@ def randomness(run: Column) -> Column:
     """-ln of the joint p-value of the three tests in steps of ``1 / STEPS``; low for random keys."""
     plain = F.rtrim(F.translate(run, "-_", "+/"), F.lit("="))
 
+    one_case = plain.rlike("^([a-z]*|[A-Z]*)$")
+
     def tested(text: Column) -> Column:
         alphabet = (
-            F.when(text.rlike("^[0-9a-f]*$"), HEX).when(text.rlike("^(?=.*[2-7])[A-Z2-7]*$"), BASE32).otherwise(BASE64)
+            F.when(text.rlike("^[0-9a-f]*$"), HEX)
+            .when(one_case, ONE_CASE)
+            .when(text.rlike("^[A-Za-z]*$"), LETTERS)
+            .when(text.rlike("^[A-Z2-7]*$"), BASE32)
+            .otherwise(BASE64)
         )
 
         def joint(values: Column, size: Column) -> Column:
@@ -166,7 +176,7 @@ def randomness(run: Column) -> Column:
         values = F.transform(F.split(text, ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
         return bind(values, lambda v: joint(v, F.char_length(alphabet)))
 
-    return F.when(F.char_length(plain) < PARTS, 1000 * STEPS).otherwise(bind(plain, tested))
+    return F.when(F.char_length(plain) < PARTS, 1000 * STEPS).otherwise(bind(F.when(one_case, F.lower(plain)).otherwise(plain), tested))
 
 
 def tails(run: Column) -> Column:
@@ -187,26 +197,22 @@ def tested(value: Column, start: Column) -> Column:
     return F.struct(
         start.alias("start"),
         (start + size).alias("end"),
-        F.floor(F.log2(size.cast("double"))).cast("int").alias("family"),
+        (F.floor(F.log2(size.cast("double"))).cast("int") * F.when(value.rlike("[0-9]"), 1).otherwise(-1)).alias("family"),
         randomness(value).alias("surprise"),
     )
 
 
 def tested_run(run: Column) -> Column:
-    """``tails`` and ``parts`` of a run, each tested where it holds a digit."""
-
-    def digits(value: Column) -> Column:
-        return value.rlike("[0-9]")
-
-    parts = F.filter(spans(run["value"], PART, 0, LEAST, "random"), lambda p: digits(p["value"]))
+    """``tails`` and ``parts`` of a run, each tested."""
+    parts = spans(run["value"], PART, 0, LEAST, "random")
     return F.struct(
-        F.transform(F.filter(tails(run["value"]), digits), lambda t: tested(t, run["end"] - F.char_length(t))).alias("tails"),
+        F.transform(tails(run["value"]), lambda t: tested(t, run["end"] - F.char_length(t))).alias("tails"),
         F.transform(parts, lambda p: tested(p["value"], run["start"] + p["start"])).alias("parts"),
     )
 
 
 def cleared_from(runs: DataFrame) -> dict[int, int]:
-    """For each length family of ``runs(family, surprise)``, the surprise from which a run counts as not random.
+    """For each family of ``runs(family, surprise)``, the surprise from which a run counts as not random.
 
     Counts per step replace the sorted p-values, so the procedure covers all
     runs without sorting them; one row per family reaches the driver.
