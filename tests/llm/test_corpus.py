@@ -175,6 +175,22 @@ def test_licences(spark, none):
     assert licences.licences(none).count() == 0
 
 
+def test_licences_by_any_of_their_passages(spark):
+    rows = [
+        ("zlib", "The origin of this software must not be misrepresented; you must not claim that you wrote the original software."),
+        ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("epl", "made available under the terms of the Eclipse Public License v2.0"),
+        ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+        ("mit", "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"),
+        ("", "the authors of this software were free to copy the original"),
+    ]
+    found = licences.licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: (r.labels, r.n_base) for r in found} == {label: (label, 0) for label, _ in rows}
+    passages = spark.createDataFrame([(f"{i} {label}", text) for i, (label, text, _) in enumerate(licences.PASSAGES)], "doc_id string, text string")
+    assert all(r.labels == r.doc_id.split()[1] for r in licences.licences(passages).collect())
+
+
 def test_secrets(spark, none):
     # Made-up credentials.
     key, digits = "".join(np.random.default_rng(2).choice(list(credentials.BASE64), 40)) + "7", "0f1e2d3c4b5a69788796a5b4c3d2e1f0"

@@ -26,15 +26,53 @@ PHRASES = (
     ("apache", "apache license"),
     ("gpl", "general public license"),
 )
+# Further names of licences.
+NAMES = (
+    ("apache", "apache org licenses"),
+    ("artistic", "artistic license"),
+    ("boost", "boost software license"),
+    ("bsd", "bsd license"),
+    ("cc", "licensed under cc by"),
+    ("cc", "creativecommons org licenses"),
+    ("cddl", "common development and distribution license"),
+    ("epl", "eclipse public license"),
+    ("isc", "isc license"),
+    ("mpl", "mozilla public license"),
+    ("ofl", "sil open font license"),
+    ("zlib", "zlib license"),
+)
 # Passages of licence texts: label, passage, and the phrase in it that must stand in full.
+# The phrase tells licences apart that share much of their wording.
 PASSAGES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "this permission notice shall be included in all copies"),
+    ("mit", "in no event shall the authors or copyright holders be liable for any claim damages or other liability", "authors or copyright holders be liable"),
     ("apache", "you may not use this file except in compliance with the license", "except in compliance with the license"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "software distributed under the license is distributed on an as is basis"),
+    ("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license", "each contributor hereby grants to you a perpetual worldwide"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "the implied warranties of merchantability and fitness for a particular purpose are disclaimed", "fitness for a particular purpose are disclaimed"),
     ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu", "redistribute it and or modify it"),
+    ("gpl", "distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability", "in the hope that it will be useful but without any warranty"),
+    ("gpl", "everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed", "distribute verbatim copies of this license document"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at", "copy of the mpl was not distributed with this file"),
+    ("mpl", "covered software is provided under this license on an as is basis without warranty of any kind", "covered software is provided under this license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "copy modify and or distribute this software"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software", "author disclaims all warranties with regard to this software"),
     ("cc", "this work is licensed under a creative commons attribution", "creative commons attribution"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain", "dedicated the work to the public domain"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software", "origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "altered source versions must be plainly marked as such"),
+    ("boost", "any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "any person or organization obtaining a copy of the software"),
+    ("boost", "in no event shall the copyright holders or anyone distributing the software be liable for any damages or other liability", "copyright holders or anyone distributing the software be liable"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("epl", "any use reproduction or distribution of the program constitutes recipient s acceptance of this agreement", "distribution of the program constitutes recipient s acceptance of this agreement"),
+    *((label, name, name) for label, name in NAMES),
 )
 # Rare words looked up per passage, and the share of their weight that must be in place.
 RARE_WORDS = 5
