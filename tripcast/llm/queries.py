@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import credentials, exact, licences, mixture, repeated_lines, shards, simhash, tokens, toxicity, vectors
+from tripcast.llm import credentials, exact, fill_middle, licences, mixture, repeated_lines, shards, simhash, tokens, toxicity, vectors
 from tripcast.llm.documents import whole_text
 
 # Rank file in the folder that the environment variable TOKENIZER_DIR names.
@@ -112,3 +112,11 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at their target weights takes from every document."""
     return mixture.mix_plan(documents(spark, folder))
+
+
+def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and digest of every document's fill-in-the-middle example, and of the text rebuilt from it."""
+    restored = fill_middle.restore(fill_middle.fill_in_middle(documents(spark, folder)))
+    return restored.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("example_sha256").alias("output_sha256"), F.col("sha256").alias("restored_sha256")
+    )
