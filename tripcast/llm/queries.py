@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import credentials, exact, fill_middle, licences, mixture, repeated_lines, shards, simhash, tokens, toxicity, vectors
-from tripcast.llm.documents import whole_text
+from tripcast.llm import credentials, exact, fill_middle, licences, mixture, quality, repeated_lines, shards, simhash, tokens, toxicity, vectors
+from tripcast.llm.documents import store, whole_text
 
 # Rank file in the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -120,3 +120,13 @@ def middle_filling_examples(spark: SparkSession, folder: str) -> DataFrame:
     return restored.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("example_sha256").alias("output_sha256"), F.col("sha256").alias("restored_sha256")
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that quality depends on, for every document, and whether it stays."""
+    measured = store(quality.measures(documents(spark, folder)), "quality")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null").where(~held_out(F.col("doc_id")))
+    rules = quality.learn(measured, labels.groupBy("doc_id").agg((F.avg("quality") < 0.5).alias("poor")))
+    return quality.judge(measured, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
