@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import lists as li
 from tripcast.operators import retrieval as rt
 from tripcast.plans.common import stay_table
-from tripcast.plans.embeddings import DEFAULT_RUN, FOLDS, _context_rows
+from tripcast.plans.embeddings import DEFAULT_RUN, FOLDS, context_rows
 from tripcast.sources.tables import Tables
 
 from .conftest import assert_same_rows, data_root
@@ -53,7 +53,7 @@ def small_blocks(monkeypatch):
 
 
 def test_score_by_dot_in_small_blocks(spark, folder, small_blocks):
-    rows = _context_rows(stay_table(spark, folder), 0)
+    rows = context_rows(stay_table(spark, folder), 0)
     vectors = Tables(spark, folder).city_vectors()
     whole = _lists(rt.score_by_dot(rows, vectors, DEFAULT_RUN, 0, 10), "score")
     small_blocks()
@@ -63,7 +63,7 @@ def test_score_by_dot_in_small_blocks(spark, folder, small_blocks):
 
 @pytest.mark.parametrize("mode", ["probabilities", "logits"])
 def test_fold_average_in_small_blocks(spark, folder, small_blocks, mode):
-    rows = _context_rows(stay_table(spark, folder), None)
+    rows = context_rows(stay_table(spark, folder), None)
     vectors = Tables(spark, folder).city_vectors()
     whole = _lists(rt.average_folds(rows, vectors, DEFAULT_RUN, FOLDS, 8, mode), "prob")
     small_blocks()
@@ -81,3 +81,23 @@ def test_rerank_without_broadcast_gives_the_same_scores(spark, folder):
     shuffled = rt.rerank(lists, prev_city, t.city_vectors(), DEFAULT_RUN, max_numbers=0).toPandas()
     assert len(broadcast) > 0
     assert_same_rows(shuffled, broadcast)
+
+
+def test_runs_with_different_numbers_are_averaged_by_city(spark):
+    """Run b lacks city 3, and both runs number their cities in another order."""
+    items = {"a": {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [5.0, 5.0], 4: [0.5, 0.5]}, "b": {1: [0.5, 1.0], 2: [2.0, 0.0], 4: [0.0, 0.0]}}
+    numbers = {"a": [4, 3, 2, 1], "b": [2, 4, 1]}
+    keyed = [(run, i, 0.1 * i, items[run][c]) for run, cities in numbers.items() for i, c in enumerate(cities)]
+    names = [(run, i, c) for run, cities in numbers.items() for i, c in enumerate(cities)]
+    contexts = {"a": [1.0, 2.0], "b": [3.0, 1.0]}
+    found = rt.average_runs(
+        spark.createDataFrame([("t", 9), ("unknown", 8)], "utrip_id string, ctx_city long"),
+        spark.createDataFrame([(run, 9, v) for run, v in contexts.items()], "run string, city_id long, vector array<float>"),
+        spark.createDataFrame(keyed, "run string, code int, bias double, vector array<float>"),
+        spark.createDataFrame(names, "run string, code int, city_id long"),
+    ).toPandas()
+    logits = {c: sum(np.dot(contexts[r], items[r][c]) + 0.1 * numbers[r].index(c) for r in "ab") / 2 for c in (1, 2, 4)}
+    total = sum(np.exp(v) for v in logits.values())
+    assert set(found["utrip_id"]) == {"t"}
+    assert found.sort_values("rank")["city_id"].tolist() == sorted(logits, key=lambda c: -logits[c])
+    np.testing.assert_allclose(found["prob"], [np.exp(logits[c]) / total for c in found["city_id"]], rtol=1e-6)

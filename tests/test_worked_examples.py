@@ -7,17 +7,22 @@ trip whose last stay is hidden.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.conftest import data_root
 from tripcast.operators import encoding as en
 from tripcast.operators import features as fe
 from tripcast.operators import lists as li
 from tripcast.operators import metrics as me
 from tripcast.operators import splits as sp
+from tripcast.operators import transitions as tn
 from tripcast.operators import trips as tr
+from tripcast.plans import preparation
+from tripcast.plans.common import stay_table
 
 STAYS = [
     # utrip_id, checkin, checkout, city_id, hotel_country, n, dcount, icount, istest, submission, fold
@@ -218,3 +223,21 @@ def test_recurrent_codes_tell_nulls_from_values(stays):
     for code in ("booker_country_", "device_class_", "affiliate_id_"):
         codes = _by_trip(feats, code)
         assert set(codes["A"]) == {1} and set(codes["B"]) == {0}
+
+
+def test_trip_that_starts_with_two_hidden_stays_is_scored(spark, stays):
+    """The second stay has a previous one, hidden as it is, and so gets the popular cities."""
+    stays = stays.withColumn("booker_country", F.lit("x"))
+    hidden = stays.where("utrip_id = 'C'").withColumns({"city_id": F.lit(0).cast("long"), "submission": F.lit(1)})
+    found = tn.transition_submission(stays.where("utrip_id <> 'C'").unionByName(hidden)).collect()
+    assert [(r["utrip_id"], r["city_id_1"]) for r in found] == [("C", 10)]
+
+
+def test_all_test_rows_stand_forward_only(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    rows = preparation.training_rows(spark, folder, policy="all_test").toPandas()
+    stays = stay_table(spark, folder).toPandas()
+    visible = stays[(stays["istest"] == 1) & (stays["icount"] > 0)]
+    assert (rows["istest"] == 1).sum() == len(visible) and not rows.loc[rows["istest"] == 1, "reverse"].any()
+    train = stays[(stays["istest"] == 0) & (stays["fold"] != 0)]
+    assert (rows["istest"] == 0).sum() == (train["dcount"] > 0).sum() + (train["icount"] > 0).sum()

@@ -309,3 +309,21 @@ def rerank(
     return scored.withColumn("_e", e).select(
         *LIST_KEY, "rank", "city_id", (F.col("_e") / F.sum("_e").over(w) + F.lit(floor)).alias("p")
     )
+
+
+def average_runs(rows: DataFrame, contexts: DataFrame, items: DataFrame, dictionaries: DataFrame, k: int = 50) -> DataFrame:
+    """Mean logit of several runs that number their cities differently, as a softmax over the cities that all of them know.
+
+    ``items(run, code, bias, vector)`` are keyed by a run's own city numbers,
+    which ``dictionaries(run, code, city_id)`` translate; a number means
+    different cities in different runs. ``contexts(run, city_id, vector)`` are
+    the context vectors of ``rows(utrip_id, ctx_city)``; a row needs one in every run.
+    """
+    runs = [r[0] for r in dictionaries.select("run").distinct().orderBy("run").collect()]
+    number = F.array_position(F.array(*map(F.lit, runs)), F.col("run")).cast("int").alias("fold")
+    named = items.join(dictionaries, ["run", "code"]).select(number, "city_id", "bias", "vector")
+    shared = named.groupBy("city_id").agg(F.count_distinct("fold").alias("of")).where(F.col("of") == len(runs))
+    named = named.join(shared, "city_id", "left_semi").select("fold", F.lit("item").alias("role"), "city_id", "bias", "vector")
+    before = contexts.select(number, F.lit("context").alias("role"), "city_id", F.lit(0.0).alias("bias"), "vector")
+    vectors = named.unionByName(before).withColumn("run", F.lit("all"))
+    return average_folds(rows, vectors, "all", list(range(1, len(runs) + 1)), k, "logits")

@@ -56,15 +56,15 @@ def store_city_vectors(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     return back.filter((F.col("run") == run) & (F.col("fold") == fold)).select("role", "city_id", "bias", "vector")
 
 
-def _context_rows(stays: DataFrame, fold: int | None) -> DataFrame:
+def context_rows(stays: DataFrame, fold: int | None) -> DataFrame:
     """Scored rows with their previous stay's city: validation rows of ``fold`` and hidden rows.
 
-    A test trip is scored once, on its first hidden stay.
+    A test trip is scored once, on its first hidden stay that has a previous one.
     """
     from pyspark.sql import Window
 
     prev = F.lag("city_id", 1).over(Window.partitionBy("utrip_id").orderBy("dcount"))
-    first_hidden = F.min(F.when(F.col("submission") == 1, F.col("dcount"))).over(Window.partitionBy("utrip_id"))
+    first_hidden = F.min(F.when((F.col("submission") == 1) & (F.col("dcount") > 0), F.col("dcount"))).over(Window.partitionBy("utrip_id"))
     rows = stays.withColumns({"ctx_city": prev, "_first_hidden": first_hidden})
     hidden = (F.col("submission") == 1) & (F.col("dcount") == F.col("_first_hidden"))
     if fold is None:
@@ -77,19 +77,19 @@ def _context_rows(stays: DataFrame, fold: int | None) -> DataFrame:
 
 def score_by_dot(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, fold: int = 0, k: int = 50) -> DataFrame:
     """Top cities per scored row by context-item dot product plus bias."""
-    rows = _context_rows(stay_table(spark, folder), fold)
+    rows = context_rows(stay_table(spark, folder), fold)
     return rt.score_by_dot(rows, Tables(spark, folder).city_vectors(), run, fold, k)
 
 
 def average_fold_probabilities(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, k: int = 50) -> DataFrame:
     """Hidden rows' top cities by the mean of the five fold models' probabilities."""
-    rows = _context_rows(stay_table(spark, folder), None)
+    rows = context_rows(stay_table(spark, folder), None)
     return rt.average_folds(rows, Tables(spark, folder).city_vectors(), run, FOLDS, k, "probabilities")
 
 
 def average_fold_logits(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, k: int = 50) -> DataFrame:
     """Hidden rows' top cities by the softmax of the five fold models' mean logit."""
-    rows = _context_rows(stay_table(spark, folder), None)
+    rows = context_rows(stay_table(spark, folder), None)
     return rt.average_folds(rows, Tables(spark, folder).city_vectors(), run, FOLDS, k, "logits")
 
 
@@ -162,7 +162,7 @@ SELECT role, city_id, bias, vector FROM city_vectors WHERE run = 'fm_prev_city'
 _SCORED_ROWS = with_stays(
     """
 , fwd0 AS (SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS ctx_city,
-         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+         min(CASE WHEN submission = 1 AND dcount > 0 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
 ), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
            FROM fwd0
 ), cv AS (SELECT DISTINCT * FROM city_vectors WHERE run = 'fm_prev_city')

@@ -127,8 +127,9 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str, fold: int = 0, policy: str = "strict") -> DataFrame:
-    """Rows the fold-``fold`` model trains on under ``policy``."""
-    return sp.training_rows(directed_trips(spark, folder), fold, policy).select(
+    """Rows the fold-``fold`` model trains on under ``policy``; ``all_test`` takes test trips forward only."""
+    trips = directed_train_trips if policy == "all_test" else directed_trips
+    return sp.training_rows(trips(spark, folder), fold, policy).select(
         "trip_key", "dcount", "city_id", "fold", "istest", "reverse"
     )
 

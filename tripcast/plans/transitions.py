@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripcast.operators import backtest as bt
 from tripcast.operators import transitions as tn
 from tripcast.plans.common import stay_table, with_stays
 from tripcast.sources.files import write_submission
+from tripcast.sources.tables import Tables
 from tripcast.sources.workspace import append_metrics, new_output_dir
 
 
@@ -37,6 +40,12 @@ def context_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return append_metrics(tn.context_sweep(stay_table(spark, folder, shared=True)), "context_sweep")
 
 
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-4 accuracy of every month's trips, by a transition ranker that knows only what had arrived before the month."""
+    bookings = Tables(spark, folder).bookings()
+    return bt.monthly_backtest(bookings.withColumn("istest", F.lit(0)))
+
+
 def transition_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Submission file of the four likeliest next cities of every hidden stay."""
     wide = tn.transition_submission(stay_table(spark, folder, shared=True), 4)
@@ -67,7 +76,7 @@ FROM v
 _CANDIDATES_BODY = """
 , fwd0 AS (
   SELECT *, CAST(lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS VARCHAR) AS prev_city,
-         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+         min(CASE WHEN submission = 1 AND dcount > 0 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
 ), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
            FROM fwd0
 ), train AS (SELECT * FROM fwd WHERE fold <> {f} AND dcount > 0 AND istest = 0
@@ -103,7 +112,7 @@ TRANSITION_SUBMISSION_SQL = with_stays(
     """
 , fwd0 AS (
   SELECT *, lag(city_id) OVER (PARTITION BY utrip_id ORDER BY dcount) AS prev_city,
-         min(CASE WHEN submission = 1 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
+         min(CASE WHEN submission = 1 AND dcount > 0 THEN dcount END) OVER (PARTITION BY utrip_id) AS first_hidden FROM clean
 ), fwd AS (SELECT * EXCLUDE (submission), CASE WHEN submission = 1 AND dcount = first_hidden THEN 1 ELSE 0 END AS submission
            FROM fwd0
 ), train AS (SELECT * FROM fwd WHERE dcount > 0 AND istest = 0
@@ -163,3 +172,47 @@ SELECT istest, icount, count(*) AS rows, sum(hit) AS hits, sum(hit) / count(*) A
 FROM scored GROUP BY CUBE (istest, icount)
 """
 )
+
+# Every month's stays are cleaned anew from the rows that had arrived by then.
+MONTHLY_BACKTEST_SQL = with_stays(
+    """
+, own AS (
+  SELECT * FROM bookings QUALIFY row_number() OVER (
+    PARTITION BY row_id ORDER BY loaded_at DESC, user_id DESC, checkin DESC NULLS LAST, checkout DESC NULLS LAST,
+    city_id DESC NULLS LAST, device_class DESC NULLS LAST, affiliate_id DESC NULLS LAST, booker_country DESC NULLS LAST,
+    hotel_country DESC NULLS LAST, utrip_id DESC) = 1
+), every AS (
+  SELECT *, count(*) OVER (PARTITION BY utrip_id) AS n, lag(city_id) OVER t AS ctx, lead(row_id) OVER t IS NULL AS ends
+  FROM own WHERE checkin IS NOT NULL AND checkout IS NOT NULL AND city_id IS NOT NULL AND checkout > checkin
+  WINDOW t AS (PARTITION BY utrip_id ORDER BY checkin, row_id)
+), scored AS (
+  SELECT CAST(date_trunc('month', checkin) AS DATE) AS month, utrip_id, ctx, city_id AS truth FROM every WHERE ends AND n >= 4
+), known AS (
+  SELECT m.month, b.* FROM bookings b JOIN (SELECT DISTINCT month FROM scored) m ON b.loaded_at < m.month
+  QUALIFY row_number() OVER (
+    PARTITION BY m.month, row_id ORDER BY loaded_at DESC, user_id DESC, checkin DESC NULLS LAST, checkout DESC NULLS LAST,
+    city_id DESC NULLS LAST, device_class DESC NULLS LAST, affiliate_id DESC NULLS LAST, booker_country DESC NULLS LAST,
+    hotel_country DESC NULLS LAST, utrip_id DESC) = 1
+), moves AS (
+  SELECT month, city_id, lag(city_id) OVER (PARTITION BY month, utrip_id ORDER BY checkin, row_id) AS ctx,
+         row_number() OVER (PARTITION BY month, utrip_id ORDER BY checkin, row_id) AS place
+  FROM known WHERE checkin IS NOT NULL AND checkout IS NOT NULL AND city_id IS NOT NULL AND checkout > checkin
+), counts AS (SELECT month, ctx, city_id, count(*) AS cnt FROM moves WHERE place > 1 GROUP BY ALL
+), top AS (
+  SELECT *, row_number() OVER (PARTITION BY month, ctx ORDER BY cnt DESC, city_id) AS r FROM counts QUALIFY r <= 4
+), popular AS (
+  SELECT month, city_id, row_number() OVER (PARTITION BY month ORDER BY sum(cnt) DESC, city_id) AS r FROM counts GROUP BY month, city_id QUALIFY r <= 4
+), candidates AS (
+  SELECT s.month, s.utrip_id, s.truth, t.city_id, 0 AS source, t.r FROM scored s JOIN top t ON t.month = s.month AND t.ctx = s.ctx
+  UNION ALL
+  SELECT s.month, s.utrip_id, s.truth, p.city_id, 1, p.r FROM scored s JOIN popular p ON p.month = s.month
+  WHERE NOT EXISTS (SELECT 1 FROM top t WHERE t.month = s.month AND t.ctx = s.ctx AND t.city_id = p.city_id)
+), four AS (
+  SELECT *, row_number() OVER (PARTITION BY month, utrip_id ORDER BY source, r) AS place FROM candidates QUALIFY place <= 4
+), hits AS (SELECT month, count(*) AS hits FROM four WHERE city_id = truth GROUP BY month
+)
+SELECT s.month, coalesce((SELECT sum(cnt) FROM counts c WHERE c.month = s.month), 0) AS train_rows, count(*) AS trips,
+       coalesce(any_value(h.hits), 0) AS hits, coalesce(any_value(h.hits), 0) / count(*) AS accuracy
+FROM scored s LEFT JOIN hits h ON h.month = s.month GROUP BY s.month
+"""
+)
