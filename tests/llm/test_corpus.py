@@ -246,7 +246,7 @@ def slow_line_removal(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
         for at in range(len(lines)):
             for n in (1, 2, 3):
                 part = tuple(lines[at : at + n])
-                if len(part) == n and (n == 3 or sum(len(x.split()) for x in part) >= 5):
+                if len(part) == n and sum(len(x.split()) for x in part) >= (3 if n == 3 else 5):
                     gone[i] |= set(range(at, at + n)) if part in seen else set()
                     seen.add(part)
     return {i: sorted(g) for i, g in gone.items()}
@@ -271,6 +271,13 @@ def test_single_repeated_lines_go_and_trivial_ones_stay(spark):
     assert {r.doc_id: r.removed for r in found.select("row.doc_id", "removed").collect()} == {0: [], 1: [1], 2: [1], 3: [1]}
 
 
+def test_braces_and_blank_lines_stay(spark):
+    code = "        }\n    }\n}\n\n\n\n"
+    rows = [(i, f"{sentence(i, 9)}\n{code}{sentence(50 + i, 9)}\n{code}") for i in range(3)]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r.doc_id: r.text for r in found.select("row.*").collect()} == dict(rows)
+
+
 def test_toxicity_learns_words_from_document_labels(spark, none):
     rng = np.random.default_rng(11)
     bad = ["grumblix", "grumblor", "snorfed"]  # made-up insults
@@ -334,3 +341,13 @@ def test_mixture(spark, docs, texts, none):
     assert copies == Counter({r.doc_id: r.copies for r in rows if r.copies})
     assert mixture.mix_plan(docs).count() == len(texts) and mixture.mix(docs).columns == docs.columns
     assert mixture.mix_plan(none).count() == mixture.mix(none).count() == 0
+
+
+def test_mixture_of_rows_that_differ_in_source_only(spark):
+    rows = [(1, "one two three", "a"), (1, "one two three", "b"), (1, "one two three", None), (2, "four", "a")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    plan = mixture.mix_plan(table).collect()
+    assert sorted((r.doc_id, r.size) for r in plan) == [(1, 3), (1, 3), (1, 3), (2, 1)]
+    # Sources by code point, null last, weigh 5, 2 and 1, and share 150 % of the 10 words; none exceeds twice its size.
+    assert sorted({(r.source_size, round(r.target, 6)) for r in plan}) == [(3, 2.333333), (3, 4.666667), (4, 8.0)]
+    assert mixture.mix(table).count() == sum(r.copies for r in plan)

@@ -152,7 +152,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     counted. Documents without words add nothing to any total and get the whole
     part of their source's rate. A null source is a source of its own.
     """
-    key = document_key(docs["doc_id"], docs["text"])
+    key = document_key(F.struct(docs["doc_id"], docs["source"]), docs["text"])
     rows = store(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), key.alias("key")), "mixture")
     copies, targets = copy_counts(rows)
     known = broadcast_if_small(targets.withColumnRenamed("source", "of"))
@@ -165,7 +165,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each document as many times as it has copies, none for some."""
-    key = document_key(docs["doc_id"], docs["text"])
+    key = document_key(F.struct(docs["doc_id"], docs["source"]), docs["text"])
     copies, _ = copy_counts(store(docs.select("source", word_count(docs["text"]).alias("size"), key.alias("key")), "mixture"))
     rows = docs.select(key.alias("key"), whole_row(docs).alias("row")).join(copies.where("copies > 0"), "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -1,7 +1,8 @@
 """Removal of runs of lines that an earlier document already has.
 
 A run counts when it has at least ``WORDS`` words, be it a single line, or
-``LINES`` lines or more. That spares lone trivial lines, such as blank ones.
+``LINES`` lines with a word each on average. Only what holds a letter or digit
+is a word. That spares trivial lines, such as blank ones and closing braces.
 Every window of that size marks the line whose hash is smallest (winnowing), so
 equal windows mark equal lines wherever they stand, and few lines are marked at
 all. Only windows around marks that occur twice go on. Those windows are
@@ -15,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.documents import bind, document_key, store, whole_row, whole_text, word_count
+from tripcast.llm.documents import SPACES, bind, document_key, store, whole_row, whole_text
 
 LINES = 3
 WORDS = 5
+# From a word's first letter or digit to its end.
+WORD = rf"[\p{{L}}\p{{N}}][^{SPACES}]*"
 
 
 def windows(lines: Column) -> Column:
@@ -28,8 +31,8 @@ def windows(lines: Column) -> Column:
         part = F.slice(lines, line + 1, F.lit(length))
         mark = F.array_min(part["hash"])
         whole = F.size(part) == length
-        if length < LINES:
-            whole = whole & (F.aggregate(part["words"], F.lit(0).cast("long"), lambda a, x: a + x) >= WORDS)
+        least = WORDS if length < LINES else LINES
+        whole = whole & (F.aggregate(part["words"], F.lit(0), lambda a, x: a + x) >= least)
         found = F.struct(
             line.alias("start"),
             F.lit(length).alias("length"),
@@ -50,7 +53,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     line = F.transform(
         F.split(whole_text(docs["text"]), "\n"),
-        lambda x: F.struct(F.xxhash64(x).alias("hash"), word_count(x).alias("words")),
+        lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")),
     )
     read = docs.select("doc_id", document_key(docs["doc_id"], docs["text"]).alias("key"), line.alias("lines"))
     found = store(read.select("doc_id", "key", windows(F.col("lines")).alias("windows")), "lines")
