@@ -97,6 +97,27 @@ def test_daily_counts_restart_without_double_counting(spark):
     assert sb.read_counts(spark, f"{out}/deltas", sb.DAY_COUNTRY_GROUP).agg(F.sum("stays")).first()[0] == 4
 
 
+def test_a_batch_reads_only_the_buckets_of_its_records(spark, monkeypatch):
+    monkeypatch.setattr(sb, "BUCKET_RECORDS", 2)
+    read = []
+    stored = sb._bucketed_versions
+
+    def watched(batch, batch_id, target):
+        table = stored(batch, batch_id, target)
+        read.append(sorted({f.split("bucket=")[1].split("/")[0] for f in table.inputFiles()}))
+        return table
+
+    monkeypatch.setattr(sb, "_bucketed_versions", watched)
+    src, out = _tmp(), _tmp()
+    for i, load in enumerate(LOADS):
+        # Each load is read to its end before the next one lands, as after a restart.
+        _land(src, [load], first=i)
+        sb.city_count_stream(sb.booking_stream(spark, src), f"{out}/deltas", f"{out}/ck")
+    assert read == [["0", "1"], ["1"], ["0", "1"], ["2"]]
+    counts = {r["city_id"]: r["stays"] for r in sb.read_counts(spark, f"{out}/deltas", sb.CITY_GROUP).collect()}
+    assert counts == {101: 1, 200: 1, 300: 1}
+
+
 def test_bookings_in_one_file_or_many_part_files(spark, tmp_path):
     one = os.path.join(data_root(), "sf0.001")
     loads = spark.read.parquet(os.path.join(one, "bookings.parquet"))

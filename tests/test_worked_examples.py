@@ -118,13 +118,20 @@ def test_training_row_policies(stays):
 def test_rare_inputs_bucket_but_target_stays(stays):
     trips = tr.reversed_trips(stays)
     counts = en.city_counts(trips)
-    out = en.bucket_rare_inputs(tr.first_stay(tr.city_history(trips)), counts, threshold=2)
+    out = en.bucket_rare_inputs(trips, counts, threshold=2)
     lag1 = _by_trip(out, "city_lag1")
     assert lag1["A"] == [0, 10, 20, -1]
     assert lag1["C"] == [0, 20, -1]
     assert _by_trip(out, "city_id")["C"] == [20, 40, 0]
 
 
+def test_features_left_out(stays):
+    trips = tr.calendar_features(tr.reversed_trips(stays))
+    assert fe.without_features(trips, ["season", "weekend"]).columns == [c for c in trips.columns if c not in ("season", "weekend")]
+    with pytest.raises(ValueError, match="seasons"):
+        fe.without_features(trips, ["seasons"])
+
+
 def test_dictionary_codes_are_dense_and_ordered(stays):
     d = en.fit_dictionaries(stays, ["city_id", "hotel_country"])
     codes = {(r["column_name"], r["value"]): r["code"] for r in d.collect()}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.sizing import broadcast_if_small, broadcast_within, dense_index
+from tripcast.operators import trips as tr
 
 
 DICTIONARY_COLUMNS = ["city_id", "hotel_country", "booker_country", "device_class", "affiliate_id"]
@@ -134,21 +135,19 @@ def rare_cities(counts: DataFrame, threshold: int) -> DataFrame:
     return rare.select("city_id", "stays", (share / total).alias("share"))
 
 
-def bucket_rare_inputs(history: DataFrame, counts: DataFrame, threshold: int = 18, bucket: int = -1) -> DataFrame:
-    """Send rare cities in the history columns to ``bucket``; 0 (no stay) stays 0.
+def bucket_rare_inputs(trips: DataFrame, counts: DataFrame, threshold: int = 18, bucket: int = -1) -> DataFrame:
+    """City history and first city of directed trips, rare cities sent to ``bucket``; 0 (no stay) stays 0.
 
-    The rare set is joined once per input column; it is bounded by the
-    vocabulary and broadcast after a count (``counts`` should be a stored table).
+    Every stay's city is marked by one join, and the history is taken from the
+    marked cities; ``city_id`` itself keeps its value. The rare set is bounded by
+    the vocabulary and broadcast after a count (``counts`` should be a stored table).
     """
     rare = broadcast_if_small(counts.filter(F.col("stays") <= threshold).select(F.col("city_id").alias("_rare")))
-    cols = [c for c in history.columns if c.startswith("city_lag")] + ["city_first"]
-    out = history
-    for c in cols:
-        out = out.join(rare, out[c] == rare["_rare"], "left")
-        out = out.withColumn(
-            c, F.when(F.col("_rare").isNotNull() & (F.col(c) != 0), F.lit(bucket)).otherwise(F.col(c)).cast("long")
-        ).drop("_rare")
-    return out
+    marked = trips.join(rare, F.col("city_id") == F.col("_rare"), "left")
+    seen = F.when(F.col("_rare").isNotNull() & (F.col("city_id") != 0), F.lit(bucket).cast("long")).otherwise(F.col("city_id"))
+    inputs = marked.withColumns({"_target": F.col("city_id"), "city_id": seen}).drop("_rare")
+    history = tr.first_stay(tr.city_history(inputs))
+    return history.withColumn("city_id", F.col("_target")).drop("_target")
 
 
 def bucket_rare_targets(stays: DataFrame, counts: DataFrame, threshold: int = 9, bucket: int = -1) -> DataFrame:

@@ -85,14 +85,16 @@ def exclude_cities(lists: DataFrame, cities: list[int]) -> DataFrame:
     )
 
 
-def restrict_to(long: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def restrict_to(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep listed cities found in ``vocabulary`` (a ``city_id`` table); renumber ranks per list.
 
     Lists that share a key but differ in content are told apart by a hash of
-    their content, taken before exploding.  The vocabulary grows with the
+    their content.  They are partitioned by it while still one row per list, so
+    renumbering shuffles no exploded rows.  The vocabulary grows with the
     cities, not the lists, and is broadcast after a count, so a city that many
     lists name is no hot key.
     """
+    long = to_long(with_list_uid(lists).repartition("list_uid"), carry=["list_uid"])
     kept = long.join(broadcast_if_small(vocabulary.select("city_id").distinct()), "city_id", "left_semi")
     w = Window.partitionBy(*LIST_KEY, "list_uid").orderBy("rank")
     return kept.withColumn("rank", F.row_number().over(w).cast("int")).drop("list_uid")

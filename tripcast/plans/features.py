@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import encoding as en
@@ -94,8 +96,7 @@ def rare_cities(spark: SparkSession, folder: str, counts: str = "doubled", thres
 def bucket_rare_inputs(spark: SparkSession, folder: str, threshold: int = 18) -> DataFrame:
     """History cities and first city with rare cities sent to the -1 bucket."""
     trips = tr.reversed_trips(stay_table(spark, folder, shared=True))
-    history = tr.first_stay(tr.city_history(trips))
-    out = en.bucket_rare_inputs(history, materialize(en.city_counts(trips)), threshold)
+    out = en.bucket_rare_inputs(trips, materialize(en.city_counts(trips)), threshold)
     return out.select("trip_key", "dcount", "city_id", "city_first", *[f"city_lag{k}" for k in range(1, 6)])
 
 
@@ -111,20 +112,20 @@ def cardinalities(spark: SparkSession, folder: str) -> DataFrame:
     return en.cardinalities(encode_stays(spark, folder), list(en.CODE_NAMES.values()))
 
 
-def recurrent_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The coded inputs and target of the recurrent ranker over both trip directions."""
+def recurrent_feature_table(spark: SparkSession, folder: str, leave_out: Sequence[str] = ()) -> DataFrame:
+    """The coded inputs and target of the recurrent ranker over both trip directions, without those to leave out."""
     stays = stay_table(spark, folder, shared=True)
     trips = tr.reversed_trips(stays, TRIP_EXTRA)
     dictionary = materialize(en.fit_dictionaries(stays))
-    return fe.recurrent_feature_table(trips, dictionary, materialize(en.city_counts(trips)))
+    return fe.without_features(fe.recurrent_feature_table(trips, dictionary, materialize(en.city_counts(trips))), leave_out)
 
 
-def dense_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Lag arrays, codes and centred numeric inputs of the feed-forward ranker."""
+def dense_feature_table(spark: SparkSession, folder: str, leave_out: Sequence[str] = ()) -> DataFrame:
+    """Lag arrays, codes and centred numeric inputs of the feed-forward ranker, without those to leave out."""
     stays = stay_table(spark, folder, shared=True)
     trips = tr.reversed_train_trips(stays, TRIP_EXTRA)
     dictionary = materialize(en.fit_dictionaries(stays))
-    return fe.dense_feature_table(trips, dictionary, materialize(en.visible_city_counts(stays)))
+    return fe.without_features(fe.dense_feature_table(trips, dictionary, materialize(en.visible_city_counts(stays))), leave_out)
 
 
 def _augmented(spark: SparkSession, folder: str) -> DataFrame:

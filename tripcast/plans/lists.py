@@ -91,8 +91,7 @@ def restrict_vocabulary(spark: SparkSession, folder: str, size: int = 1000) -> D
     """Lists restricted to the cities whose dictionary code is below ``size``."""
     dictionary = en.fit_dictionaries(stay_table(spark, folder), ["city_id"])
     vocabulary = dictionary.filter(F.col("code") < size).select(F.col("value").cast("long").alias("city_id"))
-    long = li.to_long(li.with_list_uid(_lists(spark, folder)), carry=["list_uid"])
-    return li.restrict_to(long, vocabulary)
+    return li.restrict_to(_lists(spark, folder), vocabulary)
 
 
 def candidate_list_audit(spark: SparkSession, folder: str) -> DataFrame:

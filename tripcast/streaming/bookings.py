@@ -12,8 +12,9 @@ batch exactly once.
   version per record over all batches.  A late row (an older ``loaded_at``)
   never wins; an exact repeat changes nothing.  The result does not depend on
   batch boundaries.
-* ``count_stream`` keeps those versions too. Each batch compares the records it
-  saw with what earlier batches say of them, and stores by how much the count of
+* ``count_stream`` keeps those versions too, in buckets of neighbouring record
+  ids. Each batch compares the records it saw with what earlier batches say of
+  them, reading only those records' buckets, and stores by how much the count of
   each group changes: a correction that moves a record takes it from its old
   group. Summing the changes gives the counts of current versions.
 
@@ -50,11 +51,34 @@ def _run(stream: DataFrame, sink, checkpoint: str, query_name: str | None = None
     writer.start().awaitTermination()
 
 
+# Record ids per bucket of stored versions: about 100 MB. New records mostly open buckets of their own.
+BUCKET_RECORDS = 1_000_000
+
+
 def _store_versions(batch: DataFrame, batch_id: int, target: str) -> None:
     newest = current_versions(batch.select(*BOOKING_COLUMNS))
     newest.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
+def _bucketed_versions(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Store the newest versions that ``batch`` brings; return all stored ones, with ``batch_id``, of the buckets it touches.
+
+    A replayed batch replaces its own part of each bucket. Buckets of other
+    records are neither listed nor read, however many batches came before.
+    """
+    spark = batch.sparkSession
+    bucket = F.coalesce(F.floor(F.col("row_id") / BUCKET_RECORDS), F.lit(-1))
+    newest = current_versions(batch.select(*BOOKING_COLUMNS)).withColumn("bucket", bucket)
+    placed = newest.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition("bucket")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(target)
+    touched = batch.select(bucket.alias("bucket")).distinct().orderBy("bucket").collect()
+    schema = T.StructType([*BOOKING_SCHEMA.fields, T.StructField("bucket", T.LongType()), T.StructField("batch_id", T.LongType())])
+    folders = [f"{target}/bucket={r['bucket']}" for r in touched]
+    if not folders:
+        return spark.createDataFrame([], schema).drop("bucket")
+    return spark.read.schema(schema).option("basePath", target).parquet(*folders).drop("bucket")
+
+
 def upsert_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Merge the stream into ``target`` keyed by ``row_id``, newest ``loaded_at`` winning."""
     _run(stream, lambda batch, batch_id: _store_versions(batch, batch_id, target), checkpoint)
@@ -77,16 +101,14 @@ def count_stream(stream: DataFrame, group_cols: list[tuple[str, T.DataType]], re
 
     Records whose current version has no value in ``required`` count in no
     group; other nulls form groups of their own. The versions are kept beside
-    ``deltas``. Newest versions and counts are aggregates that combine before
+    ``deltas``, in buckets of record ids. Newest versions and counts are aggregates that combine before
     the shuffle, so neither a record sent very often nor a hot group gathers.
     """
     names = [name for name, _ in group_cols]
     versions = f"{deltas}-versions"
-    schema = T.StructType([*BOOKING_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _store_versions(batch, batch_id, versions)
-        stored = batch.sparkSession.read.schema(schema).parquet(versions)
+        stored = _bucketed_versions(batch, batch_id, versions)
         seen = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
         before = current_versions(earlier.join(seen.select("row_id"), "row_id", "left_semi"))
@@ -120,11 +142,6 @@ def city_count_stream(stream: DataFrame, deltas: str, checkpoint: str) -> None:
     count_stream(stream, CITY_GROUP, "city_id", deltas, checkpoint)
 
 
-def daily_booking_stream(stream: DataFrame, deltas: str, checkpoint: str, watermark: str = "400 days") -> None:
-    """Running stays per check-in day and hotel country of the current record versions.
-
-    The watermark on arrival time lets the query report how far the loads have
-    come; it never drops a row, so late rows are still counted.
-    """
-    arrived = stream.withColumn("arrived", F.col("loaded_at").cast("timestamp")).withWatermark("arrived", watermark)
-    count_stream(arrived, DAY_COUNTRY_GROUP, "checkin", deltas, checkpoint)
+def daily_booking_stream(stream: DataFrame, deltas: str, checkpoint: str) -> None:
+    """Running stays per check-in day and hotel country of the current record versions, late rows included."""
+    count_stream(stream, DAY_COUNTRY_GROUP, "checkin", deltas, checkpoint)
