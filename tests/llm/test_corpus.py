@@ -228,6 +228,21 @@ def test_keys_behind_names_and_paths(spark):
         assert sum(any(k in f for f in fs) for k, fs in zip(keys, found)) >= 85
 
 
+def test_keys_with_separators_in_the_middle_of_long_paths(spark):
+    # Made-up keys.
+    rng = np.random.default_rng(8)
+    keys = ["".join(rng.choice(list(credentials.BASE64[:62]), 40)) for _ in range(100)]
+    keys = [f"{k[:14]}-{k[15:27]}_{k[28:]}" for k in keys]
+    after = "/users/by/name/and/city/of/last/stay/with/all/bookings/of/this/year/and/month"
+    found = random_spans(spark, [f"/services/hooks/{k}{after}" for k in keys])
+    assert sum(any(k in f for f in fs) for k, fs in zip(keys, found)) >= 85
+
+
+def test_known_forms_are_not_reported_again(spark):
+    # A made-up key.
+    assert random_spans(spark, ["see 7f1e2d9c4b5a69708796a5b4c3d2e1f0 here"]) == [[]]
+
+
 def test_keys_without_digits(spark):
     # Made-up keys.
     rng = np.random.default_rng(6)
@@ -326,6 +341,20 @@ def test_shards(docs, texts, none):
     assert shards.write_shards(none, 5)[0].count() == 0
 
 
+def test_shards_keep_their_order_in_any_partitions(spark, monkeypatch):
+    # Small buckets, several to a task; some rows differ in source only.
+    monkeypatch.setattr(shards, "BUCKET_BYTES", 400)
+    monkeypatch.setattr(shards, "MOST_TASKS", 6)
+    rows = [(i // 2, sentence(i // 2, 8), str(i % 2)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    orders = []
+    for parts in (1, 3, 8):
+        slots = shards.shard_slots(shards.write_shards(table.repartition(parts, F.rand(parts)), 3)[0])
+        orders.append([(r.doc_id, r.source) for r in slots.orderBy("shard", "slot").select("record.*").collect()])
+    assert orders[0] == orders[1] == orders[2] != sorted(orders[0])
+    assert sorted(orders[0]) == [(i, s) for i, _, s in rows]
+
+
 def test_mixture(spark, docs, texts, none):
     many = spark.createDataFrame([(i, sentence(i, 5 + i % 50), "abc"[i % 3] if i % 7 else None) for i in range(900)], "doc_id int, text string, source string")
     rows = mixture.mix_plan(many).collect()

@@ -12,8 +12,9 @@ Benjamini-Hochberg procedure says which runs are not random, at a bounded share
 of keys wrongly cleared. The others are reported.
 
 A key often hangs on a name or path, as in ``/services/KEY``. So a run's tails
-after its separators are tested too, and each long part between them. The
-longest tail that passes is reported, and the parts that pass before it.
+after its separators are tested too, those of each stretch between slashes, and
+each long part between any separators. The longest tail that passes is
+reported, then that of each stretch, then the parts that pass outside of these.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ FORMS = (
     ("access", "AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", "[0-9a-f]{24,}", 0, 24),
 )
-# Runs whose randomness is tested, and the parts between their separators.
+# Runs whose randomness is tested, the stretches between their slashes, and the parts between all their separators.
 LEAST = 20
 CANDIDATE = f"[A-Za-z0-9+/_-]{{{LEAST},}}={{0,6}}"
+STRETCH = f"[A-Za-z0-9+_-]{{{LEAST},}}={{0,6}}"
 PART = f"[A-Za-z0-9+]{{{LEAST},}}={{0,6}}"
 # Where a tail can start, and how many are tried: a key itself holds few separators.
 AFTER_SEPARATOR = "(?<=[/_-])(?=[^/_-])"
@@ -203,10 +205,17 @@ def tested(value: Column, start: Column) -> Column:
 
 
 def tested_run(run: Column) -> Column:
-    """``tails`` and ``parts`` of a run, each tested."""
+    """``tails`` of a run, those of the ``stretches`` between its slashes, and its ``parts``, each tested."""
     parts = spans(run["value"], PART, 0, LEAST, "random")
+    # The last stretch has its tails in common with the run.
+    stretches = F.filter(spans(run["value"], STRETCH, 0, LEAST, "random"), lambda s: s["end"] < F.char_length(run["value"]))
+
+    def tested_tails(value: Column, end: Column) -> Column:
+        return F.transform(tails(value), lambda t: tested(t, end - F.char_length(t)))
+
     return F.struct(
-        F.transform(tails(run["value"]), lambda t: tested(t, run["end"] - F.char_length(t))).alias("tails"),
+        tested_tails(run["value"], run["end"]).alias("tails"),
+        F.transform(stretches, lambda s: tested_tails(s["value"], run["start"] + s["end"])).alias("stretches"),
         F.transform(parts, lambda p: tested(p["value"], run["start"] + p["start"])).alias("parts"),
     )
 
@@ -231,7 +240,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     Spans are in characters, end exclusive, ordered by start and then by kind:
     ``assign`` (a credential assigned to a telling name), ``access`` (an access
     key id), ``hex`` (a long hexadecimal run), ``random`` (a run that passes for
-    random). Null and empty texts hold none.
+    random and isn't one of the others). Null and empty texts hold none.
     """
     text = docs.select("doc_id", whole_text(docs["text"]).alias("text"))
     known = F.concat(*[spans(F.col("text"), pattern, group, least, kind) for kind, pattern, group, least in FORMS])
@@ -244,7 +253,8 @@ def secrets(docs: DataFrame) -> DataFrame:
         ),
         "secrets",
     )
-    pieces = scanned.select(F.explode("runs").alias("r")).select(F.explode(F.array_distinct(F.concat("r.tails", "r.parts"))).alias("p"))
+    tried = F.array_distinct(F.concat("r.tails", F.flatten("r.stretches"), "r.parts"))
+    pieces = scanned.select(F.explode("runs").alias("r")).select(F.explode(tried).alias("p"))
     limits = cleared_from(pieces.select("p.family", "p.surprise"))
 
     def passes(piece: Column) -> Column:
@@ -253,13 +263,28 @@ def secrets(docs: DataFrame) -> DataFrame:
             cleared = cleared | ((piece["family"] == family) & (piece["surprise"] >= least))
         return ~cleared
 
+    def longest(tested_tails: Column) -> Column:
+        return F.slice(F.filter(tested_tails, passes), F.lit(1), F.lit(1))
+
+    def apart(pieces: Column, taken: Column) -> Column:
+        return F.filter(pieces, lambda p: ~F.exists(taken, lambda t: (p["end"] > t["start"]) & (p["start"] < t["end"])))
+
     def reported(run: Column) -> Column:
-        tail = F.slice(F.filter(run["tails"], passes), F.lit(1), F.lit(1))
-        before = F.filter(run["parts"], lambda p: passes(p) & ~F.exists(tail, lambda t: p["end"] > t["start"]))
-        return F.concat(before, tail)
+        within = bind(longest(run["tails"]), lambda tail: F.concat(apart(F.flatten(F.transform(run["stretches"], longest)), tail), tail))
+        return bind(within, lambda taken: F.concat(apart(F.filter(run["parts"], passes), taken), taken))
+
+    def places(found: Column) -> Column:
+        return F.transform(found, lambda s: F.shiftleft(s["start"].cast("long"), 32) + s["end"])
 
+    # As single numbers, spans are told apart by hashing, however many a text holds.
+    unnamed = F.array_except(places(F.flatten(F.transform("runs", reported))), places(F.col("known")))
     random = F.transform(
-        F.flatten(F.transform("runs", reported)),
-        lambda p: F.struct(p["start"], F.lit(len(FORMS)).alias("place"), p["end"], F.lit("random").alias("kind")),
+        unnamed,
+        lambda p: F.struct(
+            F.shiftright(p, 32).cast("int").alias("start"),
+            F.lit(len(FORMS)).alias("place"),
+            p.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end"),
+            F.lit("random").alias("kind"),
+        ),
     )
     return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("found"))

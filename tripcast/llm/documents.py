@@ -62,6 +62,12 @@ def whole_row(table: DataFrame) -> Column:
     return F.struct(*[table[f"`{c}`"] for c in table.columns])
 
 
+def row_mark(table: DataFrame) -> Column:
+    """A hash of all columns, which orders the rows alike however the table is partitioned; equal rows tie."""
+    others = [table[f"`{c}`"] for c in table.columns if c not in ("doc_id", "text")]
+    return F.xxhash64(table["doc_id"], table["text"], F.to_json(F.struct(*others)) if others else F.lit(""))
+
+
 def store(table: DataFrame, job: str) -> DataFrame:
     """Write ``table`` to a new folder under the shared root and continue from the files."""
     path = new_output_dir(table.sparkSession, job)
