@@ -25,7 +25,10 @@ WORD = rf"[\p{{L}}\p{{N}}][^{SPACES}]*"
 
 
 def windows(lines: Column) -> Column:
-    """``(start, length, hash, mark, at)`` of all windows that count, of ``lines`` with ``hash`` and ``words``."""
+    """``(start, length, hash, mark, at)`` of all windows that count, of ``lines`` with ``hash``, ``other`` and ``words``.
+
+    Two hashes of every line make 128 bits for a window, so different ones don't meet by chance in any corpus.
+    """
 
     def window(line: int, length: int) -> Column:
         part = F.slice(lines, line + 1, F.lit(length))
@@ -36,7 +39,7 @@ def windows(lines: Column) -> Column:
         found = F.struct(
             line.alias("start"),
             F.lit(length).alias("length"),
-            F.xxhash64(part["hash"]).alias("hash"),
+            F.struct(F.xxhash64(part["hash"]).alias("a"), F.xxhash64(part["other"]).alias("b")).alias("hash"),
             mark.alias("mark"),
             (line + F.array_position(part["hash"], mark).cast("int") - 1).alias("at"),
         )
@@ -53,7 +56,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     line = F.transform(
         F.split(whole_text(docs["text"]), "\n"),
-        lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")),
+        lambda x: F.struct(F.xxhash64(x).alias("hash"), F.xxhash64(F.lit(1), x).alias("other"), F.regexp_count(x, F.lit(WORD)).alias("words")),
     )
     read = docs.select("doc_id", document_key(docs["doc_id"], docs["text"]).alias("key"), line.alias("lines"))
     found = store(read.select("doc_id", "key", windows(F.col("lines")).alias("windows")), "lines")
