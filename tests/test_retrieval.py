@@ -83,6 +83,24 @@ def test_rerank_without_broadcast_gives_the_same_scores(spark, folder):
     assert_same_rows(shuffled, broadcast)
 
 
+def test_rerank_with_projected_items(spark):
+    items, context = {1: [1.0, -2.0], 2: [0.5, 0.5], 3: [-1.0, 1.0]}, [1.0, 2.0]
+    weights, bias, slope = np.array([[1.0, 1.0], [-1.0, 2.0]]), np.array([0.5, -0.25]), np.array([0.0, 0.25])
+    vectors = [("r", 0, "item", c, 0.0, v) for c, v in items.items()] + [("r", 0, "context", 9, 0.0, context)]
+    vectors = spark.createDataFrame(vectors, "run string, fold int, role string, city_id long, bias double, vector array<float>")
+    rows = [(u, float(bias[u]), float(slope[u]), weights[u].tolist()) for u in (1, 0)]
+    layer = spark.createDataFrame(rows, "unit int, bias double, slope double, weights array<float>")
+    lists = spark.createDataFrame(
+        [("t", "mlp", "x", 0, "test", [3, 1, 2], [0.5, 0.3, 0.2])],
+        "utrip_id string, family string, run string, fold int, split string, city_ids array<long>, scores array<double>",
+    )
+    before = spark.createDataFrame([("t", 9)], "utrip_id string, ctx_city long")
+    found = {r.city_id: r.p for r in rt.rerank(lists, before, rt.project_items(vectors, layer), "r").collect()}
+    sums = {c: weights @ v + bias for c, v in items.items()}
+    e = {c: np.exp(np.dot(context, np.where(s < 0, slope * s, s))) for c, s in sums.items()}
+    assert found == pytest.approx({c: x / sum(e.values()) + rt.RERANK_FLOOR for c, x in e.items()})
+
+
 def test_runs_with_different_numbers_are_averaged_by_city(spark):
     """Run b lacks city 3, and both runs number their cities in another order."""
     items = {"a": {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [5.0, 5.0], 4: [0.5, 0.5]}, "b": {1: [0.5, 1.0], 2: [2.0, 0.0], 4: [0.0, 0.0]}}

@@ -277,6 +277,21 @@ def _best_cities(keyed: DataFrame, items: DataFrame, folds: list[int], k: int, m
     )
 
 
+def project_items(vectors: DataFrame, layer: DataFrame) -> DataFrame:
+    """City vectors whose items have passed a dense layer, for ``rerank``; context vectors stay.
+
+    ``layer(unit, bias, slope, weights)`` has one row per output; ``slope``
+    multiplies negative results, so 0 cuts them off. The layer is applied once
+    per city, before the vectors meet any list. Its size depends on the
+    vectors' width alone.
+    """
+    units = layer.agg(F.array_sort(F.collect_list(F.struct("unit", "bias", "slope", "weights")))).scalar()
+    sums = F.transform("_units", lambda u: F.struct((u["bias"] + array_dot(u["weights"], "vector")).alias("sum"), u["slope"].alias("slope")))
+    outputs = F.transform(sums, lambda s: F.when(s["sum"] < 0, s["slope"] * s["sum"]).otherwise(s["sum"]).cast("float"))
+    projected = F.when(F.col("role") == "item", outputs).otherwise(F.col("vector"))
+    return vectors.withColumn("_units", units).withColumn("vector", projected).drop("_units")
+
+
 def rerank(
     lists: DataFrame,
     prev_city: DataFrame,
